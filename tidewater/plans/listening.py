@@ -480,3 +480,229 @@ def distinct_genres_job(spark, base):
 
 def monthly_plays_pivot_job(spark, base):
     return monthly_plays_pivot(read_table(spark, base, "plays"))
+
+
+# ---------------------------------------------------------------- the same results in SQL
+
+def _clean_tracks_sql() -> str:
+    medians = ", ".join(f"MEDIAN({c}::DOUBLE) AS m_{c}" for c in NUMERIC_TRACK_COLUMNS)
+    cols = []
+    for c in TRACK_COLUMNS:
+        if c in TEXT_TRACK_COLUMNS:
+            cols.append(f"COALESCE(t.{c}, 'unknown') AS {c}")
+        elif c == "duration_ms":
+            d = "COALESCE(t.duration_ms::DOUBLE, m.m_duration_ms)"
+            cols.append(f"CASE WHEN {d} < 30000 THEN 30000.0 WHEN {d} > 600000 THEN 600000.0 "
+                        f"ELSE {d} END AS duration_ms")
+        elif c in NUMERIC_TRACK_COLUMNS:
+            cols.append(f"COALESCE(t.{c}::DOUBLE, m.m_{c}) AS {c}")
+        else:
+            cols.append(f"t.{c}")
+    return (f"SELECT {', '.join(cols)} FROM tracks t, (SELECT {medians} FROM tracks) m")
+
+
+def _bins_sql(x: str, edges, labels) -> str:
+    parts = " ".join(f"WHEN {x} > {lo} AND {x} <= {hi} THEN '{lab}'"
+                     for lo, hi, lab in zip(edges[:-1], edges[1:], labels))
+    return f"CASE {parts} END"
+
+
+CLEAN_SONGS_SQL = _clean_tracks_sql()
+
+CLEAN_USERS_SQL = """
+SELECT user_id, user_name, UPPER(user_country) AS user_country,
+       CASE WHEN user_age < 13 THEN 13 WHEN user_age > 100 THEN 100 ELSE user_age END::INTEGER
+         AS user_age,
+       created_at
+FROM listeners
+"""
+
+SONG_FEATURES_SQL = f"""
+SELECT track_id, track_genre, duration_ms / 60000.0 AS duration_min,
+       {_bins_sql('popularity', [0, 25, 50, 75, 100], ['Low', 'Medium', 'High', 'Very High'])}
+         AS popularity_category,
+       CASE WHEN artists IS NULL THEN 0 ELSE len(string_split(artists, ',')) END::INTEGER
+         AS artist_count
+FROM tracks
+"""
+
+USER_FEATURES_SQL = f"""
+SELECT user_id,
+       {_bins_sql('user_age', [0, 18, 25, 35, 50, 100],
+                  ['Under 18', '18-24', '25-34', '35-49', '50+'])} AS age_group,
+       FLOOR((epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(created_at))
+             / 86400000000)::BIGINT AS account_age_days
+FROM listeners
+"""
+
+DROP_INCOMPLETE_LISTENERS_SQL = """
+SELECT * FROM listeners WHERE user_country IS NOT NULL AND user_age IS NOT NULL
+"""
+
+_PCT = ("CASE WHEN d.duration_ms IS NULL OR d.duration_ms = 0 OR p.listened_ms IS NULL "
+        "THEN NULL WHEN p.listened_ms::DOUBLE / d.duration_ms * 100 > 100 THEN 100.0 "
+        "ELSE p.listened_ms::DOUBLE / d.duration_ms * 100 END")
+
+ENRICHED_PLAYS_SQL = f"""
+SELECT p.user_id, p.track_id, p.listen_time, p.listened_ms, d.track_name, d.artists,
+       d.track_genre, d.popularity, d.duration_ms, u.user_name, u.user_age, u.user_country,
+       {_PCT} AS listen_percentage,
+       COALESCE({_PCT} > 85, FALSE) AS complete_listen
+FROM plays p LEFT JOIN tracks d ON p.track_id = d.track_id
+LEFT JOIN listeners u ON p.user_id = u.user_id
+"""
+
+FACT_SQL = f"""
+WITH d AS ({CLEAN_SONGS_SQL}), u AS ({CLEAN_USERS_SQL})
+SELECT p.user_id, p.track_id, p.listen_time, p.listened_ms, d.track_name, d.artists,
+       d.track_genre, d.popularity, d.duration_ms,
+       {_bins_sql('d.popularity', [0, 25, 50, 75, 100], ['Low', 'Medium', 'High', 'Very High'])}
+         AS popularity_category,
+       u.user_name, u.user_age, u.user_country,
+       {_bins_sql('u.user_age', [0, 18, 25, 35, 50, 100],
+                  ['Under 18', '18-24', '25-34', '35-49', '50+'])} AS age_group,
+       {_PCT} AS listen_percentage,
+       COALESCE({_PCT} > 85, FALSE) AS complete_listen
+FROM plays p LEFT JOIN d ON p.track_id = d.track_id LEFT JOIN u ON p.user_id = u.user_id
+"""
+
+
+def _top_per(key: str, filter_sql: str = "") -> str:
+    return f"""(SELECT {key}, track_genre AS top_genre, n FROM (
+        SELECT {key}, track_genre, COUNT(*) AS n,
+               ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY COUNT(*) DESC, track_genre) AS rk
+        FROM f WHERE track_genre IS NOT NULL AND {key} IS NOT NULL {filter_sql}
+        GROUP BY {key}, track_genre) x WHERE rk = 1)"""
+
+
+TRACK_STATS_SQL = f"""
+WITH f AS ({FACT_SQL})
+SELECT track_id, MIN(track_name) AS track_name, MIN(artists) AS artists,
+       MIN(track_genre) AS genre, COUNT(*) AS stream_count,
+       COUNT(DISTINCT user_id) AS unique_listeners,
+       AVG(listen_percentage) AS avg_listen_percentage,
+       AVG(complete_listen::DOUBLE) AS complete_listen_rate,
+       COUNT(DISTINCT user_country) AS countries_reached,
+       AVG(listen_percentage) * AVG(complete_listen::DOUBLE) * LN(1 + COUNT(*))
+         AS engagement_score
+FROM f GROUP BY track_id
+"""
+
+GENRE_STATS_SQL = f"""
+WITH f AS ({FACT_SQL})
+SELECT track_genre, COUNT(*) AS total_streams, COUNT(DISTINCT track_id) AS unique_tracks,
+       COUNT(DISTINCT user_id) AS unique_listeners, AVG(popularity) AS avg_popularity,
+       AVG(listen_percentage) AS avg_listen_percentage,
+       AVG(complete_listen::DOUBLE) AS complete_listen_rate
+FROM f WHERE track_genre IS NOT NULL GROUP BY track_genre
+"""
+
+USER_STATS_SQL = f"""
+WITH f AS ({FACT_SQL}), fav AS {_top_per('user_id')}
+SELECT f.user_id, MIN(user_name) AS user_name, MIN(user_age) AS age,
+       MIN(age_group) AS age_group, MIN(user_country) AS country, COUNT(*) AS stream_count,
+       COUNT(DISTINCT track_id) AS unique_tracks, COUNT(DISTINCT track_genre) AS unique_genres,
+       AVG(listen_percentage) AS avg_listen_percentage,
+       AVG(complete_listen::DOUBLE) AS complete_listen_rate,
+       MIN(fav.top_genre) AS favorite_genre,
+       COUNT(DISTINCT track_genre) / COUNT(*) AS genre_diversity
+FROM f LEFT JOIN fav ON f.user_id = fav.user_id GROUP BY f.user_id
+"""
+
+COUNTRY_STATS_SQL = f"""
+WITH f AS ({FACT_SQL}), top AS {_top_per('user_country')}
+SELECT f.user_country, COUNT(DISTINCT user_id) AS user_count, COUNT(*) AS total_streams,
+       COUNT(*) / COUNT(DISTINCT user_id) AS avg_streams_per_user,
+       AVG(listen_percentage) AS avg_listen_percentage, MIN(top.top_genre) AS top_genre
+FROM f LEFT JOIN top ON f.user_country = top.user_country
+WHERE f.user_country IS NOT NULL GROUP BY f.user_country
+"""
+
+OVERALL_ENGAGEMENT_SQL = f"""
+WITH f AS ({FACT_SQL})
+SELECT AVG(listen_percentage) AS avg_listen_percentage,
+       AVG(complete_listen::DOUBLE) * 100 AS complete_listen_pct
+FROM f
+"""
+
+TOP_GENRE_PER_AGE_GROUP_SQL = f"""
+WITH f AS ({FACT_SQL})
+SELECT age_group, top_genre, n AS plays FROM {_top_per('age_group')} t
+"""
+
+YOUNGEST_LISTENERS_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY user_age, user_id)::INTEGER AS rank, user_id, user_name,
+       user_age, user_country
+FROM (SELECT DISTINCT * FROM listeners WHERE user_age IS NOT NULL) l
+ORDER BY user_age, user_id LIMIT 10
+"""
+
+EXTREME_DURATION_TRACKS_SQL = """
+SELECT * FROM (
+  (SELECT 'min' AS which, track_id, duration_ms FROM tracks WHERE duration_ms IS NOT NULL
+   ORDER BY duration_ms, track_id LIMIT 1)
+  UNION ALL
+  (SELECT 'max', track_id, duration_ms FROM tracks WHERE duration_ms IS NOT NULL
+   ORDER BY duration_ms DESC, track_id LIMIT 1))
+"""
+
+TRACKS_IN_BOTH_YEARS_SQL = """
+SELECT track_id FROM plays GROUP BY track_id
+HAVING COUNT(*) FILTER (WHERE year(listen_time) = 2023) > 0
+   AND COUNT(*) FILTER (WHERE year(listen_time) = 2024) > 0
+"""
+
+DISTINCT_GENRES_SQL = """
+SELECT DISTINCT track_genre FROM tracks WHERE track_genre IS NOT NULL
+"""
+
+MONTHLY_PLAYS_PIVOT_SQL = """
+SELECT month(listen_time)::INTEGER AS month,
+       NULLIF(COUNT(*) FILTER (WHERE year(listen_time) = 2023), 0) AS "2023",
+       NULLIF(COUNT(*) FILTER (WHERE year(listen_time) = 2024), 0) AS "2024"
+FROM plays GROUP BY 1
+"""
+
+LISTENING_LEADERS_SQL = f"""
+WITH t AS ({TRACK_STATS_SQL}), g AS ({GENRE_STATS_SQL}), c AS ({COUNTRY_STATS_SQL})
+SELECT * FROM (
+  (SELECT 'track' AS board,
+          ROW_NUMBER() OVER (ORDER BY engagement_score DESC NULLS LAST, track_id)::INTEGER
+            AS rank, track_id AS name, engagement_score AS value
+   FROM t ORDER BY engagement_score DESC NULLS LAST, track_id LIMIT 10)
+  UNION ALL
+  (SELECT 'genre', ROW_NUMBER() OVER (ORDER BY total_streams DESC, track_genre)::INTEGER,
+          track_genre, total_streams::DOUBLE
+   FROM g ORDER BY total_streams DESC, track_genre LIMIT 5)
+  UNION ALL
+  (SELECT 'country', 1, user_country, total_streams::DOUBLE
+   FROM c ORDER BY total_streams DESC, user_country LIMIT 1))
+"""
+
+LISTENING_INSIGHTS_SQL = f"""
+WITH f AS ({FACT_SQL}), t AS ({TRACK_STATS_SQL}), g AS ({GENRE_STATS_SQL}),
+     c AS ({COUNTRY_STATS_SQL}), a AS {_top_per('age_group')}
+SELECT * FROM (
+  (SELECT 'Top Performing Tracks' AS category,
+          printf('The top performing track is ''%s'' by %s with %d streams and %d unique '
+                 || 'listeners.', track_name, artists, stream_count, unique_listeners) AS insight
+   FROM t ORDER BY engagement_score DESC NULLS LAST, track_id LIMIT 1)
+  UNION ALL
+  (SELECT 'Popular Genres',
+          printf('The most streamed genre is ''%s'' with %d streams across %d tracks.',
+                 track_genre, total_streams, unique_tracks)
+   FROM g ORDER BY total_streams DESC, track_genre LIMIT 1)
+  UNION ALL
+  (SELECT 'User Engagement',
+          printf('Users listen to %.1f%% of tracks on average, with %.1f%% of streams being '
+                 || 'complete listens (>85%% of track).', AVG(listen_percentage),
+                 AVG(complete_listen::DOUBLE) * 100) FROM f)
+  UNION ALL
+  (SELECT 'Age Demographics',
+          printf('The ''%s'' age group prefers the ''%s'' genre.', age_group, top_genre) FROM a)
+  UNION ALL
+  (SELECT 'Geographic Trends',
+          printf('Users from %s are the most active with %d streams, averaging %.1f streams '
+                 || 'per user.', user_country, total_streams, avg_streams_per_user)
+   FROM c ORDER BY total_streams DESC, user_country LIMIT 1))
+"""
