@@ -17,10 +17,10 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 17
 
 
 def _offsets(bucketed: DataFrame, value: Column | None, name: str) -> DataFrame:
-    per_bucket = bucketed.groupBy("__b").agg(
-        (F.count(F.lit(1)) if value is None else F.sum(value)).alias("__t"))
-    before = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    return per_bucket.select("__b", F.coalesce(F.sum("__t").over(before), F.lit(0))
+    per_bucket = bucketed.groupBy("__ob").agg(
+        (F.count(F.lit(1)) if value is None else F.sum(value)).alias("__ot"))
+    before = Window.orderBy("__ob").rowsBetween(Window.unboundedPreceding, -1)
+    return per_bucket.select("__ob", F.coalesce(F.sum("__ot").over(before), F.lit(0))
                              .alias(name))
 
 
@@ -31,25 +31,25 @@ def ordered_position(df: DataFrame, bucket: Column, order: list, name: str = "po
     ``bucket`` must be non-decreasing along ``order`` and ``order`` must be a total order for
     positions to be unique.
     """
-    b = df.withColumn("__b", bucket)
-    offsets = _offsets(b, None, "__off")
-    w = Window.partitionBy("__b").orderBy(*order)
-    return (b.withColumn("__r", F.row_number().over(w))
-            .join(offsets, "__b")
-            .withColumn(name, (F.col("__off") + F.col("__r")).cast("long"))
-            .drop("__b", "__r", "__off"))
+    b = df.withColumn("__ob", bucket)
+    offsets = _offsets(b, None, "__ooff")
+    w = Window.partitionBy("__ob").orderBy(*order)
+    return (b.withColumn("__orn", F.row_number().over(w))
+            .join(offsets, "__ob")
+            .withColumn(name, (F.col("__ooff") + F.col("__orn")).cast("long"))
+            .drop("__ob", "__orn", "__ooff"))
 
 
 def running_sum(df: DataFrame, value: str, bucket: Column, order: list,
                 name: str = "running_total") -> DataFrame:
     """Add the sum of ``value`` over all rows up to and including each row in ``order``."""
-    b = df.withColumn("__b", bucket)
-    offsets = _offsets(b, F.col(value), "__off")
-    w = Window.partitionBy("__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (b.withColumn("__r", F.sum(value).over(w))
-            .join(offsets, "__b")
-            .withColumn(name, (F.col("__off") + F.col("__r")).cast("long"))
-            .drop("__b", "__r", "__off"))
+    b = df.withColumn("__ob", bucket)
+    offsets = _offsets(b, F.col(value), "__ooff")
+    w = Window.partitionBy("__ob").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (b.withColumn("__orn", F.sum(value).over(w))
+            .join(offsets, "__ob")
+            .withColumn(name, (F.col("__ooff") + F.col("__orn")).cast("long"))
+            .drop("__ob", "__orn", "__ooff"))
 
 
 def range_buckets(df: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
