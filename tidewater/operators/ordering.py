@@ -82,3 +82,13 @@ def running_sum_by_key(df: DataFrame, key: str, value: str, name: str = "running
     the order of ``key`` alone, so give a unique key for a well-defined result."""
     bucketed = range_buckets(df, key)
     return running_sum(bucketed, value, F.col("__bucket"), [key], name).drop("__bucket")
+
+
+def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
+    """The first ``k`` rows of an order, numbered from 1.
+
+    ``orderBy(...).limit(k)`` plans as a distributed top-k (each task keeps its best ``k``);
+    the numbering window then runs over those ``k`` rows only.
+    """
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -28,6 +28,7 @@ from tidewater.functions.columns import (
     popularity_category,
     ratio,
 )
+from tidewater.operators.ordering import top_k
 from tidewater.sources.tables import read_table
 
 # Numeric catalogue columns that are median-filled, and the text columns filled with 'unknown'.
@@ -250,12 +251,6 @@ def top_genre_per_age_group(fact: DataFrame) -> DataFrame:
     return top_category_per_group(fact, "age_group", "track_genre", "plays")
 
 
-def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
-    """The first ``k`` rows of a total order, numbered from 1 (a distributed top-k)."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def listening_leaders(tracks_summary: DataFrame, genres_summary: DataFrame,
                       countries_summary: DataFrame) -> DataFrame:
     """Ten tracks by engagement, five genres by plays and the one country with most plays."""
