@@ -285,7 +285,3 @@ SELECT spine.m AS month_end, year(spine.m)::INTEGER AS year, month(spine.m)::INT
          AS open_quantity
 FROM spine
 """
-SORT_NUMERIC_STRINGS_SQL = """
-SELECT value, ROW_NUMBER() OVER (ORDER BY TRY_CAST(value AS DOUBLE) NULLS LAST, value) AS rank
-FROM (SELECT DISTINCT CAST(people - 1000 AS VARCHAR) AS value FROM venue_visits)
-"""
