@@ -134,11 +134,11 @@ def enriched_plays(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) ->
     )
 
 
-def play_fact(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
-    """The cleaned play fact every summary is computed from."""
-    songs = clean_songs(tracks).select("track_id", "track_name", "artists", "track_genre",
-                                       "popularity", "duration_ms")
-    users = clean_users(listeners).select("user_id", "user_name", "user_age", "user_country")
+def fact_from_clean(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """The play fact from already cleaned tracks and listeners (left joins on both keys)."""
+    songs = songs.select("track_id", "track_name", "artists", "track_genre", "popularity",
+                         "duration_ms")
+    users = users.select("user_id", "user_name", "user_age", "user_country")
     fact = (plays.select("user_id", "track_id", "listen_time", "listened_ms")
             .join(songs, "track_id", "left")
             .join(users, "user_id", "left"))
@@ -154,6 +154,11 @@ def play_fact(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> Data
     )
 
 
+def play_fact(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
+    """The cleaned play fact every summary is computed from."""
+    return fact_from_clean(plays, clean_songs(tracks), clean_users(listeners))
+
+
 def _completion_rate() -> F.Column:
     return F.avg(F.col("complete_listen").cast("double"))
 
@@ -382,6 +387,57 @@ def monthly_plays_pivot(plays: DataFrame) -> DataFrame:
                     *[F.col(str(y)).cast("long").alias(str(y)) for y in years]))
 
 
+# ---------------------------------------------------------------- the whole pipeline
+
+def profile_report(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-column profile (type, non-null and null counts) and the duplicate-row count."""
+    from tidewater.operators.profiling import duplicate_count, null_counts, table_profile
+
+    columns = table_profile(df).join(null_counts(df), "column_name")
+    return columns, duplicate_count(df)
+
+
+def run_listening_pipeline(spark: SparkSession, plays: DataFrame, tracks: DataFrame,
+                           listeners: DataFrame, out_dir: str) -> DataFrame:
+    """Profile, clean, enrich, summarise and write every output under ``out_dir``.
+
+    The cleaned tables and the play fact are written once and read back, so the four
+    summaries and the insights reuse the written fact instead of recomputing the joins.
+    Returns the written fact.
+    """
+    import os
+
+    def out(name: str) -> str:
+        return os.path.join(out_dir, name)
+
+    for name, df in (("tracks", tracks), ("listeners", listeners), ("plays", plays)):
+        columns, duplicates = profile_report(df)
+        columns.write.mode("overwrite").parquet(out(f"profile/{name}/columns"))
+        duplicates.write.mode("overwrite").parquet(out(f"profile/{name}/duplicates"))
+    clean_songs(tracks).write.mode("overwrite").parquet(out("clean_songs"))
+    clean_users(listeners).write.mode("overwrite").parquet(out("clean_users"))
+    songs = spark.read.parquet(out("clean_songs"))
+    users = spark.read.parquet(out("clean_users"))
+    fact_from_clean(plays, songs, users).write.mode("overwrite").parquet(out("fact"))
+    fact = spark.read.parquet(out("fact"))
+    summaries = {"track_stats": track_stats(fact), "genre_stats": genre_stats(fact),
+                 "user_stats": user_stats(fact), "country_stats": country_stats(fact)}
+    for name, df in summaries.items():
+        df.write.mode("overwrite").parquet(out(name))
+    written = {name: spark.read.parquet(out(name)) for name in summaries}
+    listening_insights(fact, written["track_stats"], written["genre_stats"],
+                       written["country_stats"]).write.mode("overwrite").parquet(out("insights"))
+    return fact
+
+
+def listening_analytics_job(spark: SparkSession, base: str) -> DataFrame:
+    from tidewater.session import work_dir
+
+    plays, tracks, listeners = _inputs(spark, base)
+    return run_listening_pipeline(spark, plays, tracks, listeners,
+                                  work_dir(spark, "listening_analytics"))
+
+
 # ---------------------------------------------------------------- jobs on a table folder
 
 def _inputs(spark: SparkSession, base: str):
@@ -658,6 +714,8 @@ SELECT month(listen_time)::INTEGER AS month,
 FROM plays GROUP BY 1
 """
 
+LISTENING_ANALYTICS_SQL = FACT_SQL
+
 LISTENING_LEADERS_SQL = f"""
 WITH t AS ({TRACK_STATS_SQL}), g AS ({GENRE_STATS_SQL}), c AS ({COUNTRY_STATS_SQL})
 SELECT * FROM (
