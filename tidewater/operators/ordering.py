@@ -16,38 +16,43 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 1 << 17
 
 
-def _offsets(bucketed: DataFrame, value: Column | None, name: str) -> DataFrame:
-    per_bucket = bucketed.groupBy("__ob").agg(
+def _offsets(bucketed: DataFrame, value: Column | None, name: str,
+             partition: list[str]) -> DataFrame:
+    per_bucket = bucketed.groupBy(*partition, "__ob").agg(
         (F.count(F.lit(1)) if value is None else F.sum(value)).alias("__ot"))
-    before = Window.orderBy("__ob").rowsBetween(Window.unboundedPreceding, -1)
-    return per_bucket.select("__ob", F.coalesce(F.sum("__ot").over(before), F.lit(0))
-                             .alias(name))
+    before = (Window.partitionBy(*partition).orderBy("__ob")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return per_bucket.select(*partition, "__ob",
+                             F.coalesce(F.sum("__ot").over(before), F.lit(0)).alias(name))
 
 
-def ordered_position(df: DataFrame, bucket: Column, order: list, name: str = "position"
-                     ) -> DataFrame:
-    """Add the 1-based position of each row in ``order``.
+def ordered_position(df: DataFrame, bucket: Column, order: list, name: str = "position",
+                     partition: list[str] | None = None) -> DataFrame:
+    """Add the 1-based position of each row in ``order`` (within ``partition`` groups).
 
     ``bucket`` must be non-decreasing along ``order`` and ``order`` must be a total order for
     positions to be unique.
     """
+    part = list(partition or [])
     b = df.withColumn("__ob", bucket)
-    offsets = _offsets(b, None, "__ooff")
-    w = Window.partitionBy("__ob").orderBy(*order)
+    offsets = _offsets(b, None, "__ooff", part)
+    w = Window.partitionBy(*part, "__ob").orderBy(*order)
     return (b.withColumn("__orn", F.row_number().over(w))
-            .join(offsets, "__ob")
+            .join(offsets, part + ["__ob"])
             .withColumn(name, (F.col("__ooff") + F.col("__orn")).cast("long"))
             .drop("__ob", "__orn", "__ooff"))
 
 
 def running_sum(df: DataFrame, value: str, bucket: Column, order: list,
-                name: str = "running_total") -> DataFrame:
+                name: str = "running_total", partition: list[str] | None = None) -> DataFrame:
     """Add the sum of ``value`` over all rows up to and including each row in ``order``."""
+    part = list(partition or [])
     b = df.withColumn("__ob", bucket)
-    offsets = _offsets(b, F.col(value), "__ooff")
-    w = Window.partitionBy("__ob").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = _offsets(b, F.col(value), "__ooff", part)
+    w = (Window.partitionBy(*part, "__ob").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, 0))
     return (b.withColumn("__orn", F.sum(value).over(w))
-            .join(offsets, "__ob")
+            .join(offsets, part + ["__ob"])
             .withColumn(name, (F.col("__ooff") + F.col("__orn")).cast("long"))
             .drop("__ob", "__orn", "__ooff"))
 
