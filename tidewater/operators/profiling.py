@@ -169,28 +169,28 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every unordered column pair over rows where both are present.
 
-    One aggregate computes, per pair, the count, the sample covariance and both sample
-    deviations over the same rows; a constant column or fewer than two rows gives null.
+    Each row is exploded into one (pair, x, y) entry per column pair with both values
+    present; one grouped aggregate then computes, per pair, the count, the sample
+    covariance and both sample deviations over the same rows.  A constant column or fewer
+    than two rows gives null.
     """
     cols = sorted(cols)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"__n{k}"), F.covar_samp(x, y).alias(f"__cv{k}"),
-                 F.stddev_samp(x).alias(f"__sx{k}"), F.stddev_samp(y).alias(f"__sy{k}")]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        F.col(f"__n{k}").alias("n"),
-                        F.when((F.col(f"__n{k}") >= 2) & (F.col(f"__sx{k}") > 0)
-                               & (F.col(f"__sy{k}") > 0),
-                               F.try_divide(F.col(f"__cv{k}"),
-                                            F.col(f"__sx{k}") * F.col(f"__sy{k}")))
-                        .alias("corr"))
-               for k, (a, b) in enumerate(pairs)]
-    return _unpivot(row, entries)
+    entries = F.explode(F.array(*[
+        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+               F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                        F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
+        for a, b in pairs]))
+    moments = (df.select(entries.alias("e")).filter(F.col("e").isNotNull()).select("e.*")
+               .groupBy("col_a", "col_b")
+               .agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cv"),
+                    F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")))
+    spine = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    return (spine.join(moments, ["col_a", "col_b"], "left")
+            .select("col_a", "col_b", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                    F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+                           F.try_divide(F.col("cv"), F.col("sx") * F.col("sy")))
+                    .alias("corr")))
 
 
 def pair_density(df: DataFrame, pairs: list[tuple[str, str]], bins: int = 10) -> DataFrame:

@@ -19,23 +19,21 @@ SIXTEEN_DIGITS = r"(?<![0-9])[0-9]{16}(?![0-9])"
 
 
 def words(text: str | Column) -> Column:
-    """Words of a text split at runs of Unicode white space, without empty words."""
+    """Words of a text: maximal runs of characters that are not Unicode white space."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(c, r"(?U)\s+", -1), lambda w: w != F.lit(""))
+    return F.regexp_extract_all(c, F.lit(r"(?U)\S+"), 0)
 
 
 def remove_words(docs: DataFrame, text: str = "text", blocklist: list[str] | None = None,
                  key: str = "doc_id") -> DataFrame:
     """Per document, the words not in ``blocklist`` (order and repeats kept) and how many
     were removed; a null text gives a null list and 0."""
-    block = F.array(*[F.lit(w) for w in (blocklist or STOP_WORDS)])
-    ws = words(text)
-    kept = F.filter(ws, lambda w: ~F.array_contains(block, w))
-    return docs.select(
-        key,
-        F.when(F.col(text).isNotNull(), kept).alias("kept"),
-        F.when(F.col(text).isNull(), F.lit(0))
-        .otherwise(F.size(ws) - F.size(kept)).cast("long").alias("removed"))
+    block = list(blocklist or STOP_WORDS)
+    split = docs.select(key, words(text).alias("__w"))
+    kept = split.select(key, "__w", F.filter("__w", lambda w: ~w.isin(block)).alias("kept"))
+    return kept.select(
+        key, "kept",
+        F.coalesce(F.size("__w") - F.size("kept"), F.lit(0)).cast("long").alias("removed"))
 
 
 def luhn_valid(digits: str | Column) -> Column:

@@ -165,23 +165,34 @@ def _completion_rate() -> F.Column:
 
 # ---------------------------------------------------------------- summaries
 
+def smallest_values(df: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """Smallest non-null value of each column per key, as ``{output: input}``.
+
+    ``min`` over strings cannot use a hash-aggregation buffer, so the rows are first reduced
+    to their distinct (key, values) combinations with a hash aggregate and only that small
+    set goes through the sort-based minimum.
+    """
+    combos = df.select(key, *columns.values()).distinct()
+    return combos.groupBy(key).agg(*[F.min(src).alias(out) for out, src in columns.items()])
+
+
 def track_stats(fact: DataFrame) -> DataFrame:
     """Per-track reach, completion and engagement = mean share x completion x ln(1 + plays)."""
-    agg = fact.groupBy("track_id").agg(
-        F.min("track_name").alias("track_name"),
-        F.min("artists").alias("artists"),
-        F.min("track_genre").alias("genre"),
+    measures = fact.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("stream_count"),
         F.count_distinct("user_id").alias("unique_listeners"),
         F.avg("listen_percentage").alias("avg_listen_percentage"),
         _completion_rate().alias("complete_listen_rate"),
         F.count_distinct("user_country").alias("countries_reached"),
     )
-    return agg.withColumn(
-        "engagement_score",
-        F.col("avg_listen_percentage") * F.col("complete_listen_rate")
-        * F.log1p(F.col("stream_count").cast("double")),
-    )
+    names = smallest_values(fact, "track_id", {"track_name": "track_name",
+                                               "artists": "artists", "genre": "track_genre"})
+    agg = measures.join(names, "track_id", "left")
+    return agg.select(
+        "track_id", "track_name", "artists", "genre", "stream_count", "unique_listeners",
+        "avg_listen_percentage", "complete_listen_rate", "countries_reached",
+        (F.col("avg_listen_percentage") * F.col("complete_listen_rate")
+         * F.log1p(F.col("stream_count").cast("double"))).alias("engagement_score"))
 
 
 def genre_stats(fact: DataFrame) -> DataFrame:
@@ -198,19 +209,23 @@ def genre_stats(fact: DataFrame) -> DataFrame:
 
 def user_stats(fact: DataFrame) -> DataFrame:
     """Per-listener activity, variety, completion and favourite genre (ties alphabetical)."""
-    agg = fact.groupBy("user_id").agg(
-        F.min("user_name").alias("user_name"),
+    measures = fact.groupBy("user_id").agg(
         F.min("user_age").alias("age"),
-        F.min("age_group").alias("age_group"),
-        F.min("user_country").alias("country"),
         F.count(F.lit(1)).alias("stream_count"),
         F.count_distinct("track_id").alias("unique_tracks"),
         F.count_distinct("track_genre").alias("unique_genres"),
         F.avg("listen_percentage").alias("avg_listen_percentage"),
         _completion_rate().alias("complete_listen_rate"),
-        F.mode("track_genre", True).alias("favorite_genre"),
     )
-    return agg.withColumn("genre_diversity", ratio("unique_genres", "stream_count"))
+    names = smallest_values(fact, "user_id", {"user_name": "user_name",
+                                              "age_group": "age_group",
+                                              "country": "user_country"})
+    favourite = top_category_per_group(fact, "user_id", "track_genre").select(
+        "user_id", F.col("top_genre").alias("favorite_genre"))
+    return measures.join(names, "user_id", "left").join(favourite, "user_id", "left").select(
+        "user_id", "user_name", "age", "age_group", "country", "stream_count",
+        "unique_tracks", "unique_genres", "avg_listen_percentage", "complete_listen_rate",
+        "favorite_genre", ratio("unique_genres", "stream_count").alias("genre_diversity"))
 
 
 def country_stats(fact: DataFrame) -> DataFrame:
@@ -219,9 +234,10 @@ def country_stats(fact: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("user_count"),
         F.count(F.lit(1)).alias("total_streams"),
         F.avg("listen_percentage").alias("avg_listen_percentage"),
-        F.mode("track_genre", True).alias("top_genre"),
     )
-    return agg.select(
+    top = top_category_per_group(fact, "user_country", "track_genre").select(
+        "user_country", "top_genre")
+    return agg.join(top, "user_country", "left").select(
         "user_country", "user_count", "total_streams",
         ratio("total_streams", "user_count").alias("avg_streams_per_user"),
         "avg_listen_percentage", "top_genre",
