@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ratio
+from tidewater.operators.quantiles import column_quantiles, exact_quantiles, null_safe_join
 
 
 def _unpivot(row: DataFrame, entries: list[Column]) -> DataFrame:
@@ -58,28 +59,43 @@ def _stats(c: str, i: int) -> list[Column]:
     x = F.col(c).cast("double")
     return [F.count(x).alias(f"__c{i}"), F.avg(x).alias(f"__m{i}"),
             F.stddev_samp(x).alias(f"__s{i}"), F.min(x).alias(f"__lo{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"__q{i}"), F.max(x).alias(f"__hi{i}")]
+            F.max(x).alias(f"__hi{i}")]
 
 
 def _stats_entry(c: str, i: int, keys: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys], F.lit(c).alias("column_name"),
                     F.col(f"__c{i}").alias("count"), F.col(f"__m{i}").alias("mean"),
                     F.col(f"__s{i}").alias("stddev"), F.col(f"__lo{i}").alias("min"),
-                    F.col(f"__q{i}")[0].alias("p25"), F.col(f"__q{i}")[1].alias("p50"),
-                    F.col(f"__q{i}")[2].alias("p75"), F.col(f"__hi{i}").alias("max"))
+                    F.col(f"__hi{i}").alias("max"))
+
+
+DESCRIBE_COLUMNS = ["column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
+
+
+def _with_quartiles(moments: DataFrame, df: DataFrame, cols: list[str], keys: list[str]
+                    ) -> DataFrame:
+    quart = column_quantiles(df, cols, [0.25, 0.5, 0.75], keys).select(
+        *keys, "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"),
+        F.col("q2").alias("p75"))
+    joined = null_safe_join(moments, quart, keys + ["column_name"], "left")
+    return joined.select(*keys, *DESCRIBE_COLUMNS)
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
+    """Count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    Moments come from one wide aggregate; quartiles are exact and distributed."""
     row = df.agg(*[s for i, c in enumerate(cols) for s in _stats(c, i)])
-    return _unpivot(row, [_stats_entry(c, i, []) for i, c in enumerate(cols)])
+    moments = _unpivot(row, [_stats_entry(c, i, []) for i, c in enumerate(cols)])
+    return _with_quartiles(moments, df, cols, [])
 
 
 def describe_by_group(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """The statistics of ``describe_numeric`` per value of ``key``."""
     grouped = df.groupBy(key).agg(*[s for i, c in enumerate(cols) for s in _stats(c, i)])
     entries = [_stats_entry(c, i, [key]) for i, c in enumerate(cols)]
-    return grouped.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    moments = grouped.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return _with_quartiles(moments, df, cols, [key])
 
 
 def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
@@ -150,8 +166,8 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Quartiles, whiskers at the extreme values within 1.5 IQR, and outliers per group."""
     values = df.select(by, F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    quart = values.groupBy(by).agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q")).select(
-        by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    quart = exact_quantiles(values, "v", [0.25, 0.5, 0.75], [by]).select(
+        by, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = quart.withColumn("__iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - 1.5 * F.col("__iqr")
     hi_f = F.col("q3") + 1.5 * F.col("__iqr")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ratio
+from tidewater.operators.quantiles import exact_quantiles, null_safe_join
 from tidewater.sources.tables import read_table
 
 COURSE = ["code_module", "code_presentation"]
@@ -184,9 +185,9 @@ def module_average_score(submissions: DataFrame, assessments: DataFrame) -> Data
 
 def module_median_score(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
     """Exact median of the non-null scores per module."""
-    return (with_course(submissions, assessments).filter(F.col("score").isNotNull())
-            .groupBy("code_module")
-            .agg(F.count("score").alias("n"), F.median("score").alias("median_score")))
+    scores = with_course(submissions, assessments).select("code_module", "score")
+    return exact_quantiles(scores, "score", [0.5], ["code_module"]).select(
+        "code_module", "n", F.col("q0").alias("median_score"))
 
 
 def passed_average_score(info: DataFrame, submissions: DataFrame,
@@ -254,10 +255,11 @@ def results_by_age_band(info: DataFrame) -> DataFrame:
 
 def group_summary(df: DataFrame, keys: list[str], measure: str, prefix: str) -> DataFrame:
     """Row count plus mean and exact median of a measure per group (null keys form groups)."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(measure).alias(f"mean_{prefix}"),
-        F.median(measure).alias(f"median_{prefix}"))
+    moments = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
+                                    F.avg(measure).alias(f"mean_{prefix}"))
+    medians = exact_quantiles(df, measure, [0.5], keys).select(
+        *keys, F.col("q0").alias(f"median_{prefix}"))
+    return null_safe_join(moments, medians, keys, "left")
 
 
 def credits_group_summary(info: DataFrame) -> DataFrame:

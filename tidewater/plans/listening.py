@@ -9,8 +9,7 @@ dimensions.  No join is hinted: adaptive execution turns a join into a broadcast
 dimension's runtime size is under the broadcast threshold and otherwise keeps a sort-merge join,
 splitting the partitions of the hot track and the shared account (skew join).  Summaries
 aggregate map-side first, so the hot track reaches the final aggregation as one partial row per
-task.  Medians for filling use the exact ``percentile`` aggregate, whose buffer is a value-count
-map, bounded by the number of distinct values of the column.
+task.  Medians for filling are exact and distributed (``tidewater.operators.quantiles``).
 """
 
 from __future__ import annotations
@@ -52,10 +51,12 @@ COMPLETE_THRESHOLD = 85.0
 def impute_median(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace nulls in each column by the column's exact median; columns become double.
 
-    The medians come from one aggregate row, attached with a broadcast of that single row.
+    The medians are exact and computed without gathering a column into one task; they form
+    one row, attached with a broadcast of that single row.
     """
-    medians = df.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(f"__m_{c}")
-                       for c in columns])
+    from tidewater.operators.quantiles import median_row
+
+    medians = median_row(df, columns, prefix="__m_")
     out = df.crossJoin(F.broadcast(medians))
     for c in columns:
         out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"__m_{c}")))
