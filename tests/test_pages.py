@@ -167,3 +167,17 @@ def test_load_pages_is_idempotent(spark, data_root, scratch):
     for r in sorted(raw, key=lambda r: (r.created_at, r.page_id)):
         first_fetch.setdefault(r.url, r.page_id)
     assert {p[1] for p in pages} == set(first_fetch)
+
+
+def test_link_in_degree_matches_python(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    pages = read_table(spark, base, "raw_pages")
+    rows = pages.collect()
+    sources: dict[str, set] = {}
+    for r in rows:
+        for _, link in _python_scoped(r.url, r.html_content):
+            sources.setdefault(link, set()).add(r.url)
+    urls = {r.url for r in rows}
+    expected = sorted((link, len(s), link in urls) for link, s in sources.items())
+    got = sorted(tuple(r) for r in web.link_in_degree(pages).collect())
+    assert got == expected

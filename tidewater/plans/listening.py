@@ -404,6 +404,41 @@ def monthly_plays_pivot(plays: DataFrame) -> DataFrame:
                     *[F.col(str(y)).cast("long").alias(str(y)) for y in years]))
 
 
+def artist_stats(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per credited artist: plays, distinct listeners, distinct tracks and completion share.
+
+    Plays join the catalogue as in the daily KPI (unknown tracks drop out, a track listed
+    twice counts twice); each non-empty comma-separated name of the track's artists gets the
+    play.  Completion uses the raw catalogue duration.
+    """
+    catalogue = tracks.select("track_id", "artists", "duration_ms")
+    credited = (plays.select("user_id", "track_id", "listened_ms")
+                .join(catalogue, "track_id", "inner")
+                .select("user_id", "track_id",
+                        complete_listen(listen_percentage("listened_ms", "duration_ms"))
+                        .alias("complete_listen"),
+                        F.explode(F.split("artists", ",", -1)).alias("artist"))
+                .filter(F.col("artist") != ""))
+    return credited.groupBy("artist").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("user_id").alias("unique_listeners"),
+        F.count_distinct("track_id").alias("tracks"),
+        _completion_rate().alias("complete_listen_rate"))
+
+
+def late_play_share(plays: DataFrame) -> DataFrame:
+    """Per delivery day: plays delivered, plays delivered on a later day than they were
+    listened to, their share, and the largest delay in days."""
+    delivered = F.to_date("ingested_at")
+    delay = F.datediff(delivered, F.to_date("listen_time"))
+    return (plays.select(delivered.alias("delivery_date"), delay.alias("__delay"))
+            .groupBy("delivery_date").agg(
+                F.count(F.lit(1)).alias("plays"),
+                F.count_if(F.col("__delay") > 0).alias("late_plays"),
+                ratio(F.count_if(F.col("__delay") > 0), F.count(F.lit(1))).alias("late_share"),
+                F.max("__delay").cast("int").alias("max_delay_days")))
+
+
 # ---------------------------------------------------------------- the whole pipeline
 
 def profile_report(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -447,6 +482,14 @@ def run_listening_pipeline(spark: SparkSession, plays: DataFrame, tracks: DataFr
     return fact
 
 
+def artist_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    return artist_stats(read_table(spark, base, "plays"), read_table(spark, base, "tracks"))
+
+
+def late_play_share_job(spark: SparkSession, base: str) -> DataFrame:
+    return late_play_share(read_table(spark, base, "plays"))
+
+
 def listening_analytics_job(spark: SparkSession, base: str) -> DataFrame:
     from tidewater.session import work_dir
 
@@ -776,3 +819,27 @@ SELECT * FROM (
                  || 'per user.', user_country, total_streams, avg_streams_per_user)
    FROM c ORDER BY total_streams DESC, user_country LIMIT 1))
 """
+
+ARTIST_STATS_SQL = """
+SELECT artist, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS unique_listeners,
+       COUNT(DISTINCT track_id) AS tracks,
+       AVG(CASE WHEN listened_ms IS NOT NULL AND duration_ms IS NOT NULL AND duration_ms <> 0
+                 AND LEAST(listened_ms::DOUBLE / duration_ms * 100, 100) > 85
+                THEN 1.0 ELSE 0.0 END) AS complete_listen_rate
+FROM (SELECT p.user_id, p.track_id, p.listened_ms, t.duration_ms,
+             unnest(string_split(t.artists, ',')) AS artist
+      FROM plays p JOIN tracks t ON p.track_id = t.track_id) x
+WHERE artist <> ''
+GROUP BY artist
+"""
+
+LATE_PLAY_SHARE_SQL = """
+SELECT CAST(ingested_at AS DATE) AS delivery_date, COUNT(*) AS plays,
+       COUNT(*) FILTER (WHERE CAST(ingested_at AS DATE) > CAST(listen_time AS DATE))
+         AS late_plays,
+       COUNT(*) FILTER (WHERE CAST(ingested_at AS DATE) > CAST(listen_time AS DATE)) / COUNT(*)
+         AS late_share,
+       MAX(date_diff('day', CAST(listen_time AS DATE), CAST(ingested_at AS DATE)))::INTEGER
+         AS max_delay_days
+FROM plays GROUP BY 1
+"""

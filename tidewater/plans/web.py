@@ -94,6 +94,20 @@ def unseen_links(pages: DataFrame) -> DataFrame:
             .join(known, "link", "left_anti"))
 
 
+def link_in_degree(pages: DataFrame) -> DataFrame:
+    """Per in-scope link target: how many distinct stored addresses link to it, and whether a
+    page is stored for it.  Hub pages are the targets with the largest counts."""
+    scoped = scoped_links(pages)
+    sources = scoped.join(pages.select("page_id", F.col("url").alias("source")), "page_id")
+    counts = (sources.select("source", "link").distinct()
+              .groupBy("link").agg(F.count(F.lit(1)).alias("linking_pages")))
+    stored = pages.select(F.col("url").alias("link")).distinct().withColumn("stored",
+                                                                           F.lit(True))
+    return (counts.join(stored, "link", "left")
+            .select("link", "linking_pages",
+                    F.coalesce("stored", F.lit(False)).alias("stored")))
+
+
 # ---------------------------------------------------------------- page facts
 
 def page_metadata(pages: DataFrame, as_of: str = AS_OF) -> DataFrame:
@@ -246,6 +260,10 @@ def unseen_links_job(spark, base):
     return unseen_links(_pages(spark, base))
 
 
+def link_in_degree_job(spark, base):
+    return link_in_degree(_pages(spark, base))
+
+
 def page_metadata_job(spark, base):
     return page_metadata(_pages(spark, base))
 
