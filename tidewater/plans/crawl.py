@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.web import PORTAL_PREFIX, archive_pages, scoped_links
 from tidewater.session import work_dir
-from tidewater.sources.paths import parquet_exists
+from tidewater.sources.paths import parquet_exists, write_once
 from tidewater.sources.tables import read_table
 
 _DEPTH = re.compile(r"depth=(\d+)")
@@ -65,7 +65,7 @@ def crawl_reachable(spark: SparkSession, pages: DataFrame, state_dir: str,
 
     stored = pages.select("url").distinct()
     if not parquet_exists(spark, edges_path):
-        link_graph(pages).write.mode("overwrite").parquet(edges_path)
+        write_once(link_graph(pages), edges_path)
     edges = spark.read.parquet(edges_path)
 
     depths = _depths(spark, reached_path)
@@ -86,8 +86,7 @@ def crawl_reachable(spark: SparkSession, pages: DataFrame, state_dir: str,
         written = _write_round(spark, pages, new, d + 1, reached_path, log_path, archive_path,
                                os.path.join(state_dir, "pending"))
         if written == 0:
-            spark.createDataFrame([(d,)], "last_depth int").write.mode("overwrite") \
-                .parquet(done_path)
+            write_once(spark.createDataFrame([(d,)], "last_depth int"), done_path)
         d += 1
     reached = spark.read.parquet(reached_path)
     flagged = reached.join(stored.withColumn("stored", F.lit(True)), "url", "left")
@@ -100,15 +99,14 @@ def _write_round(spark: SparkSession, pages: DataFrame, urls: DataFrame, depth:
     """Write one round: first the fetch log and the archive of its stored pages, then the
     reached addresses, which mark the round complete."""
     staged = os.path.join(pending_path, f"depth={depth}")
-    urls.select("url").write.mode("overwrite").parquet(staged)
+    write_once(urls.select("url"), staged)
     written = spark.read.parquet(staged)
     count = written.count()
     fetched = pages.join(written, "url", "left_semi")
-    (fetched.select("url").distinct().select("url", F.lit("fetched").alias("status"))
-     .write.mode("overwrite").parquet(os.path.join(log_path, f"depth={depth}")))
-    (archive_pages(fetched).write.mode("overwrite")
-     .parquet(os.path.join(archive_path, f"depth={depth}")))
-    written.write.mode("overwrite").parquet(os.path.join(reached_path, f"depth={depth}"))
+    write_once(fetched.select("url").distinct().select("url", F.lit("fetched").alias("status")),
+               os.path.join(log_path, f"depth={depth}"))
+    write_once(archive_pages(fetched), os.path.join(archive_path, f"depth={depth}"))
+    write_once(written, os.path.join(reached_path, f"depth={depth}"))
     return count
 
 

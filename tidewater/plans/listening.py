@@ -455,7 +455,7 @@ def run_listening_pipeline(spark: SparkSession, plays: DataFrame, tracks: DataFr
 
     The cleaned tables and the play fact are written once and read back, so the four
     summaries and the insights reuse the written fact instead of recomputing the joins.
-    Returns the written fact.
+    ``out_dir`` must not hold these outputs yet.  Returns the written fact.
     """
     import os
 
@@ -464,21 +464,21 @@ def run_listening_pipeline(spark: SparkSession, plays: DataFrame, tracks: DataFr
 
     for name, df in (("tracks", tracks), ("listeners", listeners), ("plays", plays)):
         columns, duplicates = profile_report(df)
-        columns.write.mode("overwrite").parquet(out(f"profile/{name}/columns"))
-        duplicates.write.mode("overwrite").parquet(out(f"profile/{name}/duplicates"))
-    clean_songs(tracks).write.mode("overwrite").parquet(out("clean_songs"))
-    clean_users(listeners).write.mode("overwrite").parquet(out("clean_users"))
+        columns.write.parquet(out(f"profile/{name}/columns"))
+        duplicates.write.parquet(out(f"profile/{name}/duplicates"))
+    clean_songs(tracks).write.parquet(out("clean_songs"))
+    clean_users(listeners).write.parquet(out("clean_users"))
     songs = spark.read.parquet(out("clean_songs"))
     users = spark.read.parquet(out("clean_users"))
-    fact_from_clean(plays, songs, users).write.mode("overwrite").parquet(out("fact"))
+    fact_from_clean(plays, songs, users).write.parquet(out("fact"))
     fact = spark.read.parquet(out("fact"))
     summaries = {"track_stats": track_stats(fact), "genre_stats": genre_stats(fact),
                  "user_stats": user_stats(fact), "country_stats": country_stats(fact)}
     for name, df in summaries.items():
-        df.write.mode("overwrite").parquet(out(name))
+        df.write.parquet(out(name))
     written = {name: spark.read.parquet(out(name)) for name in summaries}
     listening_insights(fact, written["track_stats"], written["genre_stats"],
-                       written["country_stats"]).write.mode("overwrite").parquet(out("insights"))
+                       written["country_stats"]).write.parquet(out("insights"))
     return fact
 
 

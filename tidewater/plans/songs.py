@@ -7,6 +7,7 @@ when absent and appends one JSON document per row.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,23 +38,20 @@ def index_songs(tracks: DataFrame) -> DataFrame:
     return tracks.select(*cols, label_mood("energy").alias("mood"))
 
 
-def document_schema(docs: DataFrame) -> T.StructType:
-    return docs.schema
-
-
 def store_documents(spark: SparkSession, docs: DataFrame, path: str) -> None:
-    """Create the document store with the declared field types if absent, then append."""
-    marker = os.path.join(path, "_schema.json")
-    if "://" not in path and not os.path.exists(marker):
-        os.makedirs(path, exist_ok=True)
-        with open(marker, "w", encoding="utf-8") as fh:
-            fh.write(docs.schema.json())
+    """Create the document store with the declared field types if absent, then append.
+
+    The field types are kept beside the documents (``mapping``), written only when the store
+    is created."""
+    mapping = spark.createDataFrame([(docs.schema.json(),)], "mapping string")
+    mapping.write.mode("ignore").json(os.path.join(path, "mapping"))
     docs.write.mode("append").json(os.path.join(path, "documents"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    with open(os.path.join(path, "_schema.json"), encoding="utf-8") as fh:
-        schema = T.StructType.fromJson(__import__("json").loads(fh.read()))
+    """The stored documents, read with the store's declared field types."""
+    text = spark.read.json(os.path.join(path, "mapping")).first()["mapping"]
+    schema = T.StructType.fromJson(json.loads(text))
     return spark.read.schema(schema).json(os.path.join(path, "documents"))
 
 

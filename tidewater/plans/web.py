@@ -141,7 +141,7 @@ def validate_pages(pages: DataFrame) -> DataFrame:
 
 def quarantine_invalid(flags: DataFrame, path: str) -> None:
     """Write the pages that are not valid, with their flags, to a quarantine table."""
-    flags.filter(~F.col("valid")).write.mode("overwrite").parquet(path)
+    flags.filter(~F.col("valid")).write.parquet(path)
 
 
 def latest_fetch(pages: DataFrame) -> DataFrame:
