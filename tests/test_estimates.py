@@ -79,3 +79,27 @@ def test_classifier_beats_majority_class(spark, data_root):
     accuracy = sum(r.correct for r in out) / len(out)
     majority = Counter(r.final_result for r in out).most_common(1)[0][1] / len(out)
     assert accuracy > majority
+
+
+def test_exact_quantiles_match_python(spark):
+    import math
+
+    from tidewater.operators.quantiles import exact_quantiles
+
+    def interpolate(vals, p):
+        vals = sorted(vals)
+        pos = p * (len(vals) - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        return vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
+
+    groups = {"a": [5.0, 1.0, 1.0, 3.0, -2.5, 0.0, 1e9, -1e-9, 7.25],
+              None: [2.0], "b": [4.0, 4.0, 4.0, 4.0], "c": [-3.0, 10.0]}
+    rows = [(g, v) for g, vs in groups.items() for v in vs] + [("d", None), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r.g: r for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        assert got[g].n == len(vs)
+        for i, p in enumerate(probs):
+            assert math.isclose(got[g][f"q{i}"], interpolate(vs, p), rel_tol=1e-12, abs_tol=1e-12)

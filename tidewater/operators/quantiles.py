@@ -5,9 +5,9 @@ maps of a group in one task, so an ungrouped median of a column with many distin
 lands on a single executor.  Here the work stays distributed:
 
 1. count rows per (group, value), aggregated map-side;
-2. cut each group's value range into buckets holding about ``values_per_bucket`` distinct
-   values, and give each bucket the number of rows in the buckets before it (a running sum
-   over the small per-bucket table);
+2. cut the values into buckets on a logarithmic scale (no statistics pass needed), and give
+   each bucket the number of rows in the group's buckets before it (a running sum over the
+   small per-bucket table);
 3. inside each bucket, a running sum over the values gives every value its range of ranks;
 4. keep the values whose rank range holds one of the wanted ranks and interpolate between the
    two closest ranks, at position ``p * (n - 1)`` as in linear interpolation between closest
@@ -24,9 +24,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_VALUES_PER_BUCKET = 1 << 16
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
                     ) -> DataFrame:
     if not keys:
@@ -38,34 +35,42 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"__rk_{i}" for i in range(len(keys))])
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: list[float], keys: list[str] | None = None,
-                    values_per_bucket: int = DEFAULT_VALUES_PER_BUCKET) -> DataFrame:
+def log_bucket(x: Column, per_octave: int = 64) -> Column:
+    """A bucket number that never decreases as ``x`` grows: zero is its own bucket, and
+    positive and negative values are cut into ``per_octave`` buckets per doubling of their
+    size, so values within about 1% of each other share a bucket; infinities and NaN (which
+    Spark orders above every number) sit at the ends."""
+    pos = F.floor(F.log2(F.abs(x)) * F.lit(per_octave)).cast("long")
+    inf = F.lit(float("inf"))
+    return (F.when(F.isnan(x), F.lit(1 << 22))
+            .when(x == inf, F.lit((1 << 22) - 1))
+            .when(x == -inf, F.lit(-(1 << 22) + 1))
+            .when(x > 0, F.lit(1 << 20) + pos)
+            .when(x < 0, -F.lit(1 << 20) - pos)
+            .otherwise(F.lit(0)))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], keys: list[str] | None = None
+                    ) -> DataFrame:
     """Per group: ``n`` (non-null values) and ``q0 .. q{k-1}`` for the probabilities."""
     keys = list(keys or [])
     x = df.select(*keys, F.col(value).cast("double").alias("__x")).filter(
         F.col("__x").isNotNull())
-    counts = x.groupBy(*keys, "__x").agg(F.count(F.lit(1)).alias("__c"))
-    stats = counts.groupBy(*keys).agg(
-        F.sum("__c").alias("__n"), F.count(F.lit(1)).alias("__d"),
-        F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("__d") / F.lit(float(values_per_bucket))))
-    bucket = F.when(F.col("__hi") == F.col("__lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("__x") - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * nb),
-                nb - 1)).cast("long")
-    bucketed = null_safe_join(counts, stats, keys).withColumn("__b", bucket)
-
-    per_bucket = bucketed.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
-    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (x.groupBy(*keys, "__x").agg(F.count(F.lit(1)).alias("__c"))
+              .withColumn("__b", log_bucket(F.col("__x"))))
+    per_bucket = counts.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, "__b",
-                                F.coalesce(F.sum("__bc").over(before), F.lit(0)).alias("__off"))
+                                F.coalesce(F.sum("__bc").over(before), F.lit(0)).alias("__off"),
+                                F.sum("__bc").over(group).alias("__n"))
     within = (Window.partitionBy(*keys, "__b").orderBy("__x")
               .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = null_safe_join(bucketed.withColumn("__through", F.sum("__c").over(within)),
-                             offsets, keys + ["__b"])
+    ranked = null_safe_join(counts.withColumn("__through", F.sum("__c").over(within)),
+                            offsets, keys + ["__b"])
     ranked = ranked.select(*keys, "__x", "__n",
                            (F.col("__off") + F.col("__through") - F.col("__c")).alias("__from"),
                            (F.col("__off") + F.col("__through")).alias("__to"))
-
     def holds(rank: Column) -> Column:
         return (F.col("__from") <= rank) & (rank < F.col("__to"))
 
