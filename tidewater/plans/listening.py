@@ -559,13 +559,23 @@ def top_genre_per_age_group_job(spark, base):
     return top_genre_per_age_group(fact_job(spark, base))
 
 
+def shared_fact(spark: SparkSession, base: str) -> DataFrame:
+    """The play fact computed once and kept in the checkpoint folder, for jobs that build
+    several summaries from it (a reliable checkpoint, so a lost executor does not force the
+    joins to run again)."""
+    from tidewater.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return fact_job(spark, base).checkpoint(eager=True)
+
+
 def listening_leaders_job(spark, base):
-    fact = fact_job(spark, base)
+    fact = shared_fact(spark, base)
     return listening_leaders(track_stats(fact), genre_stats(fact), country_stats(fact))
 
 
 def listening_insights_job(spark, base):
-    fact = fact_job(spark, base)
+    fact = shared_fact(spark, base)
     return listening_insights(fact, track_stats(fact), genre_stats(fact), country_stats(fact))
 
 
