@@ -536,7 +536,7 @@ def enriched_plays_job(spark, base):
 
 
 def track_stats_job(spark, base):
-    return track_stats(fact_job(spark, base))
+    return track_stats(shared_fact(spark, base))
 
 
 def genre_stats_job(spark, base):
@@ -544,11 +544,11 @@ def genre_stats_job(spark, base):
 
 
 def user_stats_job(spark, base):
-    return user_stats(fact_job(spark, base))
+    return user_stats(shared_fact(spark, base))
 
 
 def country_stats_job(spark, base):
-    return country_stats(fact_job(spark, base))
+    return country_stats(shared_fact(spark, base))
 
 
 def overall_engagement_job(spark, base):
