@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import spread
 from tidewater.sources.tables import read_table
 
 # Words removed by the stop-word filter (exact, case-sensitive matches).
@@ -29,7 +30,7 @@ def remove_words(docs: DataFrame, text: str = "text", blocklist: list[str] | Non
     """Per document, the words not in ``blocklist`` (order and repeats kept) and how many
     were removed; a null text gives a null list and 0."""
     block = list(blocklist or STOP_WORDS)
-    split = docs.select(key, words(text).alias("__w"))
+    split = spread(docs.select(key, text), key).select(key, words(text).alias("__w"))
     kept = split.select(key, "__w", F.filter("__w", lambda w: ~w.isin(block)).alias("kept"))
     return kept.select(
         key, "kept",
@@ -55,7 +56,7 @@ def find_sixteen_digit_numbers(docs: DataFrame, text: str = "text", key: str = "
     The text between numbers comes from splitting on the same pattern; a number's start is
     the length of everything before it plus one.
     """
-    found = docs.select(
+    found = spread(docs.select(key, text), key).select(
         key,
         F.regexp_extract_all(F.col(text), F.lit(SIXTEEN_DIGITS), 0).alias("__d"),
         F.transform(F.split(F.col(text), SIXTEEN_DIGITS, -1), lambda p: F.length(p))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.html import parse_pages
 from tidewater.operators.ordering import ordered_position
-from tidewater.session import work_dir
+from tidewater.session import spread, work_dir
 from tidewater.sources import store
 from tidewater.sources.tables import read_table
 
@@ -63,7 +63,9 @@ def normalize_url(link: str | Column) -> Column:
 # ---------------------------------------------------------------- parsing and links
 
 def with_facts(pages: DataFrame, html: str = "html_content") -> DataFrame:
-    return pages.withColumn("facts", parse_pages()(F.col(html)))
+    """Pages with their parsed facts (one parse per page, spread over all cores)."""
+    key = "page_id" if "page_id" in pages.columns else None
+    return spread(pages, key).withColumn("facts", parse_pages()(F.col(html)))
 
 
 def extract_page_links(pages: DataFrame) -> DataFrame:

@@ -74,3 +74,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def spread(df, key: str | None = None):
+    """Give CPU-heavy per-row work (HTML parsing, text scans) at least one partition per core.
+
+    A small input stored as one Parquet row group scans as a single task; it is repartitioned
+    (by ``key`` when given) before the expensive step.  Inputs that already have as many
+    partitions as the cluster has cores, and streaming frames, are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
