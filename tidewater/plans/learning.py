@@ -249,6 +249,20 @@ def submission_delay(submissions: DataFrame, assessments: DataFrame) -> DataFram
         ratio(F.count_if(delay > 0), F.count(F.lit(1))).alias("late_share"))
 
 
+def course_submission_coverage(registration: DataFrame, submissions: DataFrame,
+                               assessments: DataFrame) -> DataFrame:
+    """Per course: distinct registered students, how many of them submitted at least one of
+    the course's assessments, and that share."""
+    registered = registration.select(*COURSE, "id_student").distinct()
+    submitted = (with_course(submissions, assessments).select(*COURSE, "id_student")
+                 .distinct().join(registered, COURSE + ["id_student"], "left_semi"))
+    counts = registered.groupBy(*COURSE).agg(F.count(F.lit(1)).alias("registered"))
+    active = submitted.groupBy(*COURSE).agg(F.count(F.lit(1)).alias("submitted"))
+    return (counts.join(active, COURSE, "left")
+            .select(*COURSE, "registered", F.coalesce("submitted", F.lit(0)).alias("submitted"),
+                    ratio(F.coalesce("submitted", F.lit(0)), "registered").alias("coverage")))
+
+
 def results_by_age_band(info: DataFrame) -> DataFrame:
     return info.groupBy("age_band", "final_result").agg(F.count(F.lit(1)).alias("n"))
 
@@ -406,6 +420,12 @@ def submission_delay_job(spark, base):
                             _t(spark, base, "assessments"))
 
 
+def course_submission_coverage_job(spark, base):
+    return course_submission_coverage(_t(spark, base, "student_registration"),
+                                      _t(spark, base, "student_assessment"),
+                                      _t(spark, base, "assessments"))
+
+
 def results_by_age_band_job(spark, base):
     return results_by_age_band(_t(spark, base, "student_info"))
 
@@ -586,3 +606,13 @@ SELECT 'registration', code_module, code_presentation, id_student, NULL, NULL, N
        NULL, NULL::INTEGER, NULL::INTEGER, NULL, NULL, date_registration, date_unregistration
 FROM student_registration
 """
+COURSE_SUBMISSION_COVERAGE_SQL = """
+WITH r AS (SELECT DISTINCT code_module, code_presentation, id_student FROM student_registration),
+s AS (SELECT DISTINCT a.code_module, a.code_presentation, s.id_student
+      FROM student_assessment s JOIN assessments a ON s.id_assessment = a.id_assessment)
+SELECT r.code_module, r.code_presentation, COUNT(*) AS registered,
+       COUNT(s.id_student) AS submitted, COUNT(s.id_student) / COUNT(*) AS coverage
+FROM r LEFT JOIN s ON r.code_module = s.code_module
+  AND r.code_presentation = s.code_presentation AND r.id_student = s.id_student
+GROUP BY 1, 2
+"""

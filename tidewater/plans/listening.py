@@ -439,6 +439,35 @@ def late_play_share(plays: DataFrame) -> DataFrame:
                 F.max("__delay").cast("int").alias("max_delay_days")))
 
 
+def monthly_retention(plays: DataFrame) -> DataFrame:
+    """Per calendar month: active listeners, those also active the month before, listeners in
+    their first month, and retention (retained over the previous month's active listeners,
+    null when the previous month had none).
+
+    Plays are reduced to distinct (listener, month) pairs first, so a heavy account is one
+    row per month; retention is an equi-join of those pairs with themselves shifted by a
+    month.
+    """
+    active = (plays.select("user_id", F.trunc(F.to_date("listen_time"), "month").alias("month"))
+              .filter(F.col("month").isNotNull()).distinct())
+    per_month = active.groupBy("month").agg(F.count(F.lit(1)).alias("active_listeners"))
+    shifted = active.select("user_id", F.add_months("month", 1).alias("month"))
+    retained = (active.join(shifted, ["user_id", "month"])
+                .groupBy("month").agg(F.count(F.lit(1)).alias("retained_listeners")))
+    first = (active.groupBy("user_id").agg(F.min("month").alias("month"))
+             .groupBy("month").agg(F.count(F.lit(1)).alias("new_listeners")))
+    previous = per_month.select(F.add_months("month", 1).alias("month"),
+                                F.col("active_listeners").alias("__prev"))
+    return (per_month.join(retained, "month", "left").join(first, "month", "left")
+            .join(previous, "month", "left")
+            .select("month", "active_listeners",
+                    F.coalesce("retained_listeners", F.lit(0)).alias("retained_listeners"),
+                    F.coalesce("new_listeners", F.lit(0)).alias("new_listeners"),
+                    F.when(F.col("__prev").isNotNull(),
+                           ratio(F.coalesce("retained_listeners", F.lit(0)), "__prev"))
+                    .alias("retention_rate")))
+
+
 # ---------------------------------------------------------------- the whole pipeline
 
 def profile_report(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -490,6 +519,10 @@ def late_play_share_job(spark: SparkSession, base: str) -> DataFrame:
     return late_play_share(read_table(spark, base, "plays"))
 
 
+def monthly_retention_job(spark: SparkSession, base: str) -> DataFrame:
+    return monthly_retention(read_table(spark, base, "plays"))
+
+
 def listening_analytics_job(spark: SparkSession, base: str) -> DataFrame:
     from tidewater.session import work_dir
 
@@ -853,3 +886,20 @@ SELECT CAST(ingested_at AS DATE) AS delivery_date, COUNT(*) AS plays,
          AS max_delay_days
 FROM plays GROUP BY 1
 """
+
+MONTHLY_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', listen_time)::DATE AS month FROM plays
+           WHERE listen_time IS NOT NULL),
+m AS (SELECT month, COUNT(*) AS active FROM a GROUP BY month),
+r AS (SELECT a.month, COUNT(*) AS retained FROM a JOIN a p
+        ON a.user_id = p.user_id AND p.month = (a.month - INTERVAL 1 MONTH)::DATE
+      GROUP BY a.month),
+f AS (SELECT first_month AS month, COUNT(*) AS new_listeners
+      FROM (SELECT user_id, MIN(month) AS first_month FROM a GROUP BY user_id) x GROUP BY 1)
+SELECT m.month, m.active AS active_listeners, COALESCE(r.retained, 0) AS retained_listeners,
+       COALESCE(f.new_listeners, 0) AS new_listeners,
+       CASE WHEN pm.active IS NOT NULL THEN COALESCE(r.retained, 0) / pm.active END
+         AS retention_rate
+FROM m LEFT JOIN r ON m.month = r.month LEFT JOIN f ON m.month = f.month
+LEFT JOIN m pm ON pm.month = (m.month - INTERVAL 1 MONTH)::DATE
+"""
