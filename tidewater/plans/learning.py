@@ -48,7 +48,8 @@ def student_submissions(submissions: DataFrame, id_student=None) -> DataFrame:
                .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("id_student").alias("s")))
                     .alias("b"))
                .select(F.col("b.s").alias("id_student")))
-    return submissions.join(F.broadcast(busiest), "id_student", "left_semi")
+    return (submissions.join(F.broadcast(busiest), "id_student", "left_semi")
+            .select(*submissions.columns))
 
 
 def students_by_result(info: DataFrame, result: str = "Withdrawn") -> DataFrame:
