@@ -140,3 +140,25 @@ def test_html_corpus_and_export(spark, scratch):
     back = spark.read.csv(out["t"], header=True, schema="n int, s string")
     joined = sql_over_views(spark, "SELECT SUM(n) AS total FROM t", t=back)
     assert joined.first().total == 3
+
+
+def test_listening_pipeline_writes_every_output(spark, data_root, scratch):
+    from tidewater.plans import listening
+
+    base = os.path.join(data_root, "odd")
+    plays = read_table(spark, base, "plays")
+    tracks = read_table(spark, base, "tracks")
+    listeners = read_table(spark, base, "listeners")
+    out = os.path.join(scratch, "pipeline")
+    fact = listening.run_listening_pipeline(spark, plays, tracks, listeners, out)
+    assert fact.count() == listening.play_fact(plays, tracks, listeners).count()
+    profile = spark.read.parquet(os.path.join(out, "profile", "tracks", "columns"))
+    assert profile.count() == len(tracks.columns)
+    dup = spark.read.parquet(os.path.join(out, "profile", "plays", "duplicates")).first()
+    assert dup.rows == plays.count() and dup.duplicates == dup.rows - dup.distinct_rows
+    written = spark.read.parquet(os.path.join(out, "track_stats"))
+    direct = listening.track_stats(listening.play_fact(plays, tracks, listeners))
+    assert sorted(map(str, written.collect())) == sorted(map(str, direct.collect()))
+    for name in ("clean_songs", "clean_users", "genre_stats", "user_stats", "country_stats",
+                 "insights"):
+        assert spark.read.parquet(os.path.join(out, name)).count() > 0

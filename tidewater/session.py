@@ -48,6 +48,9 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "tidewater") -
     return configure(spark)
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -61,8 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS.get(id(spark.sparkContext))
+        if root is None:
+            root = tempfile.mkdtemp(prefix="tidewater-")
+            _LOCAL_ROOTS[id(spark.sparkContext)] = root
+            try:
+                spark.conf.set("spark.checkpoint.dir", root)
+            except Exception:
+                pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
