@@ -56,10 +56,13 @@ def test_positions_do_not_depend_on_partitioning(spark, data_root):
     for i, p in local:
         total += p
         expected_run[i] = total
-    for parts in (1, 7):
+    for parts, per_bucket in ((1, 1 << 17), (7, 1 << 17), (3, 50), (5, 7)):
         df = visits.repartition(parts)
-        pos = {r.id: r.position for r in position_by_key(df, "id").collect()}
-        run = {r.id: r.running_total for r in running_sum_by_key(df, "id", "people").collect()}
+        pos = {r.id: r.position
+               for r in position_by_key(df, "id", rows_per_bucket=per_bucket).collect()}
+        run = {r.id: r.running_total
+               for r in running_sum_by_key(df, "id", "people",
+                                           rows_per_bucket=per_bucket).collect()}
         assert pos == expected_pos and run == expected_run
 
 

@@ -74,18 +74,19 @@ def range_buckets(df: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_P
 
 
 def position_by_key(df: DataFrame, key: str, tiebreak: list | None = None,
-                    name: str = "position") -> DataFrame:
+                    name: str = "position",
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Position of each row ordered by a numeric key (then ``tiebreak``), from 1."""
-    bucketed = range_buckets(df, key)
+    bucketed = range_buckets(df, key, rows_per_bucket)
     out = ordered_position(bucketed, F.col("__bucket"), [key] + list(tiebreak or []), name)
     return out.drop("__bucket")
 
 
-def running_sum_by_key(df: DataFrame, key: str, value: str, name: str = "running_total"
-                       ) -> DataFrame:
+def running_sum_by_key(df: DataFrame, key: str, value: str, name: str = "running_total",
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running sum of ``value`` ordered by a numeric key; rows with equal keys accumulate in
     the order of ``key`` alone, so give a unique key for a well-defined result."""
-    bucketed = range_buckets(df, key)
+    bucketed = range_buckets(df, key, rows_per_bucket)
     return running_sum(bucketed, value, F.col("__bucket"), [key], name).drop("__bucket")
 
 
