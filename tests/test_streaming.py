@@ -85,3 +85,27 @@ def test_stream_kpi_files_latest_file_wins(spark, scratch):
     result = {(r.track_genre, str(r.listen_date)): (r.stream_count, r.source_file)
               for r in got.collect()}
     assert result == {("rock", "2024-01-01"): (2, "f2"), ("jazz", "2024-01-02"): (3, "f1")}
+
+
+def test_stream_kpi_files_restart_processes_each_file_once(spark, scratch):
+    schema = ("track_genre string, listen_date string, avg_duration_ms double, "
+              "stream_count bigint, avg_duration_minutes double, source_file string")
+    src = os.path.join(scratch, "kpi")
+    st, ck = os.path.join(scratch, "st"), os.path.join(scratch, "ck")
+
+    def deliver(rows, name, stamp):
+        spark.createDataFrame(rows, schema).write.mode("append").partitionBy("source_file") \
+            .option("header", True).csv(src)
+        for p in glob.glob(os.path.join(src, f"source_file={name}", "*.csv")):
+            os.utime(p, (1_600_000_000 + stamp,) * 2)
+
+    deliver([("rock", "2024-01-01", 1.0, 1, 0.0, "f1"), ("pop", "2024-01-01", 5.0, 5, 0.0, "f1")],
+            "f1", 1)
+    first = skpi.stream_kpi_files(spark, src, st, ck, files_per_trigger=1)
+    assert {r.track_genre: r.stream_count for r in first.collect()} == {"rock": 1, "pop": 5}
+    deliver([("rock", "2024-01-01", 2.0, 7, 0.0, "f2")], "f2", 2)
+    second = skpi.stream_kpi_files(spark, src, st, ck, files_per_trigger=1)
+    got = {r.track_genre: (r.stream_count, r.source_file) for r in second.collect()}
+    assert got == {"rock": (7, "f2"), "pop": (5, "f1")}
+    third = skpi.stream_kpi_files(spark, src, st, ck, files_per_trigger=1)
+    assert sorted(map(tuple, third.collect())) == sorted(map(tuple, second.collect()))
