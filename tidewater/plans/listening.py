@@ -569,7 +569,7 @@ def enriched_plays_job(spark, base):
 
 
 def track_stats_job(spark, base):
-    return track_stats(shared_fact(spark, base))
+    return track_stats(fact_job(spark, base))
 
 
 def genre_stats_job(spark, base):
@@ -577,11 +577,11 @@ def genre_stats_job(spark, base):
 
 
 def user_stats_job(spark, base):
-    return user_stats(shared_fact(spark, base))
+    return user_stats(fact_job(spark, base))
 
 
 def country_stats_job(spark, base):
-    return country_stats(shared_fact(spark, base))
+    return country_stats(fact_job(spark, base))
 
 
 def overall_engagement_job(spark, base):
@@ -593,9 +593,9 @@ def top_genre_per_age_group_job(spark, base):
 
 
 def shared_fact(spark: SparkSession, base: str) -> DataFrame:
-    """The play fact computed once and kept in the checkpoint folder, for jobs that build
-    several summaries from it (a reliable checkpoint, so a lost executor does not force the
-    joins to run again)."""
+    """The play fact computed once and kept in the shared checkpoint folder, for jobs that
+    build several summaries from it, so the joins and the median fill run once (a reliable
+    checkpoint: a lost executor does not force them to run again)."""
     from tidewater.session import checkpoint_root
 
     checkpoint_root(spark)
