@@ -129,15 +129,18 @@ def monthly_backlog(orders: DataFrame, lineitem: DataFrame, delivery_month: int
     ``start <= m <= end``.  Intervals with a null bound or ending before they start are
     dropped.  The spine runs over month ends from the earliest start to the latest end.
     """
-    rows = (lineitem.select("l_orderkey", "l_shipdate", "l_quantity")
-            .join(orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_orderdate"),
-                  "l_orderkey", "inner")
+    # Line items are reduced to one quantity per (order, shipping year) before the join:
+    # every item of that pair has the same interval, so the join carries far fewer rows.
+    items = (lineitem.filter(F.col("l_shipdate").isNotNull() & F.col("l_quantity").isNotNull())
+             .groupBy("l_orderkey", F.year("l_shipdate").alias("ship_year"))
+             .agg(F.sum("l_quantity").alias("q")))
+    rows = (items.join(orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_orderdate"),
+                       "l_orderkey", "inner")
             .select(F.trunc(F.to_date("o_orderdate"), "month").alias("start"),
-                    F.make_date(F.year("l_shipdate"), F.lit(delivery_month), F.lit(1))
+                    F.make_date(F.col("ship_year"), F.lit(delivery_month), F.lit(1))
                     .alias("end"),
-                    F.col("l_quantity").alias("q"))
-            .filter(F.col("start").isNotNull() & F.col("end").isNotNull()
-                    & F.col("q").isNotNull() & (F.col("end") >= F.col("start"))))
+                    "q")
+            .filter(F.col("start").isNotNull() & (F.col("end") >= F.col("start"))))
     # open from the start month through the month before the end month (the month end of
     # the end month lies after the end date, which is the first of that month)
     deltas = (rows.select(F.col("start").alias("month"), F.col("q").alias("d"))
