@@ -146,8 +146,15 @@ def resubmission_pairs(submissions: DataFrame) -> DataFrame:
     """Ordered pairs of one student's submissions to one assessment on different days."""
     dated = submissions.filter(F.col("date_submitted").isNotNull()).select(
         "id_assessment", "id_student", "date_submitted", "score")
-    a = dated.alias("a")
-    b = dated.alias("b")
+    # Only groups with two different dates can pair; the self-join sees just those rows.
+    keys = ["id_assessment", "id_student"]
+    resubmitted = (dated.groupBy(*keys)
+                   .agg(F.min("date_submitted").alias("__lo"), F.max("date_submitted")
+                        .alias("__hi"))
+                   .filter(F.col("__lo") != F.col("__hi")).select(*keys))
+    candidates = dated.join(resubmitted, keys, "left_semi")
+    a = candidates.alias("a")
+    b = candidates.alias("b")
     return (a.join(b, (F.col("a.id_assessment") == F.col("b.id_assessment"))
                    & (F.col("a.id_student") == F.col("b.id_student"))
                    & (F.col("a.date_submitted") != F.col("b.date_submitted")))
