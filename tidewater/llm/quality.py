@@ -6,6 +6,8 @@ documents is a single scan without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,62 +33,78 @@ THRESHOLDS = [
 ]
 
 
-def _neighbours_alike(placed: Column) -> Column:
-    """Start positions of windows that occur at least twice, from (hash, position) in order."""
-    return F.array_sort(F.array_compact(F.transform(placed, lambda x, i: F.when(
-        (x["hash"] == F.get(placed, i - 1)["hash"]) | (x["hash"] == F.get(placed, i + 1)["hash"]),
-        x["start"]))))
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _windows(words: Column) -> Column:
+    """A hash of the five words from each position on."""
+    return F.when(F.size(words) >= 5, F.transform(
+        F.sequence(F.lit(0), F.size(words) - 5),
+        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(5))))).otherwise(
+        F.array().cast("array<bigint>"))
+
+
+def _repeated_words(windows: Column) -> Column:
+    """Words covered by windows that occur at least twice in the text.
 
+    Sorted with their positions, equal windows are neighbours.  Each then covers five words, less
+    what the next one covers.
+    """
+    placed = F.array_sort(F.transform(
+        windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+
+    def starts(placed: Column) -> Column:
+        return F.array_sort(F.array_compact(F.transform(placed, lambda x, i: F.when(
+            F.coalesce(x["hash"] == F.get(placed, i - 1)["hash"], F.lit(False))
+            | F.coalesce(x["hash"] == F.get(placed, i + 1)["hash"], F.lit(False)), x["start"]))))
+
+    def covered(starts: Column) -> Column:
+        return F.aggregate(
+            F.transform(starts, lambda own, i: F.least(
+                F.coalesce(F.get(starts, i + 1) - own, F.lit(5)), F.lit(5))),
+            F.lit(0).cast("long"), lambda total, step: total + step)
 
-def _covered(starts: Column) -> Column:
-    """Words covered by windows of five at ``starts``: five each, less what the next one covers."""
-    return F.aggregate(
-        F.transform(starts, lambda own, i: F.least(
-            F.coalesce(F.get(starts, i + 1) - own, F.lit(5)), F.lit(5))),
-        F.lit(0).cast("long"), lambda total, step: total + step)
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows),
+                  _bind(placed, lambda p: _bind(starts(p), covered))).otherwise(F.lit(0).cast("long"))
 
 
-def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct ``quality`` of counts and ratios of each whole text.
+def measures(text: Column) -> Column:
+    """A struct of counts and ratios of each whole text.
 
-    Words are runs of characters other than white space.  A null or empty text has no words, and
-    all its counts are 0 and its ratios null.
+    Words are runs of characters other than white space.  A null or empty text has no words; all
+    its counts are 0 and its ratios null.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
+    value = F.coalesce(text, F.lit(""))
     trimmed = F.btrim(value, F.lit(" \t\n\x0b\f\r"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, f"[{SPACE}]+"))
     lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    first = docs.withColumn("__cut", F.struct(
-        words.alias("words"), lines.alias("lines"),
-        F.regexp_count(value, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols")))
-    word, n = F.col("__cut.words"), F.size("__cut.words")
-    windows = F.when(n >= 5, F.transform(
-        F.sequence(F.lit(0), n - 5),
-        lambda i: F.xxhash64(*(F.get(word, i + k) for k in range(5))))).otherwise(
-        F.array().cast("array<bigint>"))
-    second = first.withColumn("__windows", windows)
-    repeats = F.size(F.array_distinct("__windows")) < F.size("__windows")
-    second = second.withColumn("__placed", F.when(repeats, F.array_sort(F.transform(
-        "__windows", lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))))
-    second = second.withColumn("__starts", _neighbours_alike(F.col("__placed")))
-    n_lines = F.size("__cut.lines")
-    third = second.withColumn("__counts", F.struct(
-        n.cast("long").alias("n_words"),
-        F.char_length(F.array_join(word, "")).cast("long").alias("word_chars"),
-        F.col("__cut.n_symbols").alias("n_symbols"),
-        (n_lines - F.size(F.array_distinct("__cut.lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(_covered(F.col("__starts")), F.lit(0)).alias("n_repeat_words"),
-        n_lines.alias("n_lines"),
-        (n - F.size(F.filter(word, lambda w: ~F.lower(w).isin(STOP_WORDS)))).alias("n_stop_words")))
-    count = F.col("__counts")
-    return third.withColumn("quality", F.struct(
-        "__counts.*",
-        F.try_divide(count["word_chars"], count["n_words"]).alias("mean_word_length"),
-        F.try_divide(count["n_symbols"], count["n_words"]).alias("symbols_per_word"),
-        F.try_divide(count["n_stop_words"], count["n_words"]).alias("stop_word_share"),
-        F.try_divide(count["n_dup_lines"], count["n_lines"]).alias("duplicate_line_share"),
-    )).drop("__cut", "__windows", "__placed", "__starts", "__counts")
+    cut = F.struct(words.alias("words"), lines.alias("lines"),
+                   F.regexp_count(value, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
+
+    def count(cut: Column) -> Column:
+        words, lines = cut["words"], cut["lines"]
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            cut["n_symbols"].alias("n_symbols"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+            _bind(_windows(words), _repeated_words).alias("n_repeat_words"),
+            F.size(lines).alias("n_lines"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"))
+
+    def rate(counts: Column) -> Column:
+        return F.struct(
+            *(counts[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                           "n_repeat_words")),
+            F.try_divide(counts["word_chars"], counts["n_words"]).alias("mean_word_length"),
+            F.try_divide(counts["n_symbols"], counts["n_words"]).alias("symbols_per_word"),
+            F.try_divide(counts["n_stop_words"], counts["n_words"]).alias("stop_word_share"),
+            F.try_divide(counts["n_dup_lines"], counts["n_lines"]).alias("duplicate_line_share"))
+
+    return _bind(_bind(cut, count), rate)
 
 
 def base_failed(quality: Column) -> Column:
@@ -106,20 +124,22 @@ def passes(quality: Column, thresholds: list[tuple[str, float | None, float | No
     return F.coalesce(kept, F.lit(False))
 
 
+def judged(text: Column) -> Column:
+    """The measures of each text with ``base_failed`` and ``kept`` (passes all rules)."""
+    return _bind(measures(text), lambda quality: F.struct(
+        quality.alias("quality"), base_failed(quality).alias("base_failed"),
+        (~base_failed(quality) & passes(quality, THRESHOLDS)).alias("kept")))
+
+
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns."""
-    quality = F.col("quality")
-    kept = measures(docs.select(F.struct("*").alias("doc"), F.col("text").alias("text"))).where(
-        ~base_failed(quality) & passes(quality, THRESHOLDS))
-    return kept.select("doc.*")
+    return docs.where(judged(F.col("text"))["kept"])
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    quality = F.col("quality")
-    measured = measures(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return measured.select(
-        "doc_id", *(f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                             "n_repeat_words")),
-        base_failed(quality).alias("base_failed"),
-        (~base_failed(quality) & passes(quality, THRESHOLDS)).alias("kept"))
+    found = read_table(spark, folder, "documents").select("doc_id", judged(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", *(f"found.quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                                   "n_repeat_words")),
+        "found.base_failed", "found.kept")
