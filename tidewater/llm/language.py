@@ -57,7 +57,7 @@ class LanguageModel:
         for n in range(LONGEST, 0, -1):
             known = [self.grams[n][g] for g in grams(word, n) if g in self.grams[n]]
             if known:
-                return np.mean(known, 0)
+                return sum(known) / len(known)
         return np.zeros(len(self.languages))
 
 
@@ -115,10 +115,10 @@ def predict(text: Column | str, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        def place(word: str) -> np.ndarray:
+        def place(word: str) -> list[float]:
             """Scores per language, then whether the word has letters."""
             score = model.score(word)
-            return np.zeros(size + 1) if score is None else np.append(score, 1)
+            return [0.0] * (size + 1) if score is None else [*score.tolist(), 1.0]
 
         size = len(model.languages)
         table = WordTable(place, size + 1)

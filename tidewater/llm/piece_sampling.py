@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.texts import read_table
 
 #: Bytes of text segmented at a time; a longer text is taken alone.
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 #: Log probability of a single-byte piece.  It is so low that bytes serve only where nothing else does.
 BYTE = -60.0
 SPACE = ord(" ")
@@ -124,13 +124,13 @@ def build_lattice(words: list[bytes], vocabulary: Vocabulary) -> Lattice:
     data = np.frombuffer(b" " + b" ".join(words) + b"\0", np.uint8).astype(np.int32)
     starts = np.flatnonzero(data == SPACE)
     sizes = np.diff(np.append(starts, len(data) - 1))
-    word = np.repeat(np.arange(n), sizes)
-    within = np.arange(len(data) - 1) - np.repeat(starts, sizes)
+    word = np.repeat(np.arange(n, dtype=np.int32), sizes)
+    within = np.arange(len(data) - 1, dtype=np.int32) - np.repeat(starts.astype(np.int32), sizes)
     # Places are numbered by how far they are into their words, so filtering goes in their order.
     alive = n - np.searchsorted(sizes[::-1], np.arange(sizes[0] + 1))
-    first = np.concatenate([[0], np.cumsum(alive)])
+    first = np.concatenate([[0], np.cumsum(alive)]).astype(np.int32)
 
-    at, node, step, found = np.arange(len(data) - 1), np.zeros(len(data) - 1, np.int32), 0, []
+    at, node, step, found = np.arange(len(data) - 1, dtype=np.int32), np.zeros(len(data) - 1, np.int32), 0, []
     # A character without a piece of its own is spelt in bytes.
     spelt = np.ones(len(data), bool)
     size = _CHARACTER_BYTES[data]
@@ -146,10 +146,10 @@ def build_lattice(words: list[bytes], vocabulary: Vocabulary) -> Lattice:
             whole = begin[size[begin] == step]
             for i in range(step):
                 spelt[whole + i] = False
-    at = np.flatnonzero(spelt[:-1])
+    at = np.flatnonzero(spelt[:-1]).astype(np.int32)
     found.append((at, 1, vocabulary.byte_piece[data[at]], np.full(len(at), BYTE)))
     at, pieces, scores = (np.concatenate([f[i] for f in found]) for i in (0, 2, 3))
-    length = np.repeat([f[1] for f in found], [len(f[0]) for f in found])
+    length = np.repeat(np.array([f[1] for f in found], np.int32), [len(f[0]) for f in found])
     before = first[within[at]] + word[at]
     after = first[within[at] + length] + word[at]
     order = np.argsort(after, kind="stable")
