@@ -230,9 +230,9 @@ def close_links(prints: DataFrame, folder: str, distance: int = 2, partitions: i
     return pairs.select("a", "b").union(near)
 
 
-def near_duplicate_groups(docs: DataFrame, folder: str, width: int = 3, distance: int = 2,
-                          text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The columns of ``docs`` but the text, with ``print``, ``root`` and ``component_id``.
+def near_duplicate_groups(docs: DataFrame, folder: str, width: int = 3, distance: int = 2
+                          ) -> DataFrame:
+    """``doc_id``, ``text_key`` (a hash of the text), ``print``, ``root`` and ``component_id``.
 
     Documents whose fingerprints are linked, directly or through others, share a ``root`` (the
     smallest fingerprint) and a ``component_id`` (the smallest document id).  Null and empty
@@ -240,9 +240,9 @@ def near_duplicate_groups(docs: DataFrame, folder: str, width: int = 3, distance
     has an id has a null ``component_id``.  Repeated rows are kept.  Intermediate tables go below
     ``folder``.
     """
-    rest = [c for c in docs.columns if c != text]
-    marked = save(docs.select(*rest, fingerprints(text, width).alias("print")), folder, "prints")
-    prints = save(marked.groupBy("print").agg(F.min(doc_id).alias("first")), folder, "distinct")
+    marked = save(docs.select("doc_id", F.xxhash64("text").alias("text_key"),
+                              fingerprints("text", width).alias("print")), folder, "prints")
+    prints = save(marked.groupBy("print").agg(F.min("doc_id").alias("first")), folder, "distinct")
     roots = connected_components(
         close_links(prints.select("print"), folder, distance), folder)
     rooted = (prints.join(roots, prints["print"] == roots["node"], "left")
@@ -258,8 +258,7 @@ def one_per_group(docs: DataFrame, folder: str, width: int = 3, distance: int =
     without an id stay only if their whole group has none.
     """
     key = F.xxhash64("text")
-    groups = near_duplicate_groups(docs.select("doc_id", "text", key.alias("text_key")), folder,
-                                   width, distance)
+    groups = near_duplicate_groups(docs, folder, width, distance)
     kept = (groups.groupBy("root")
             .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key"))
                  .alias("kept"))
@@ -272,7 +271,7 @@ def one_per_group(docs: DataFrame, folder: str, width: int = 3, distance: int =
 
 def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of every document: 3-word shingles, at most 2 differing bits."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents").select("doc_id", "text"),
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"),
                                    work_dir(spark, "simhash"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
                          "component_id")

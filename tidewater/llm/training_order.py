@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import uuid
-import zlib
+from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,13 +23,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import Memo, read_table, save
+from tidewater.llm.texts import read_table, save
 from tidewater.session import work_dir
 
 #: How byte-level BPE vocabularies of this kind cut text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A token may go beyond a space only if white space follows the space.
-SPACE_RUN = re.compile(r" \s")
 TOKEN = np.dtype("<u2")
 
 
@@ -41,7 +38,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Tokenizer:
-    """Encodes texts to packed token ids, remembering words; the end token follows the others."""
+    """Encodes texts to packed token ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
         import tiktoken
@@ -51,21 +48,10 @@ class Tokenizer:
             raise ValueError("token ids must fit two bytes")
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={})
-        self.words = Memo(lambda word: self.pack(" " + word))
-
-    def pack(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), TOKEN).tobytes()
 
     def document(self, text: str | None) -> bytes:
         """The tokens of a text and the end token; a null or empty text has only that."""
-        end = np.array([self.end], TOKEN).tobytes()
-        if not text:
-            return end
-        if SPACE_RUN.search(text):
-            return self.pack(text) + end
-        self.words.trim()
-        first, *rest = text.split(" ")
-        return b"".join([self.pack(first), *map(self.words.__getitem__, rest), end])
+        return array("H", [*self.encoding.encode_ordinary(text or ""), self.end]).tobytes()
 
 
 def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -142,7 +128,8 @@ def write_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: str,
                                    "n_tokens": (high - low) // TOKEN.itemsize})
                 if end > n * stride:
                     kept.append((doc_id, max(begin - n * stride, 0), end - n * stride))
-            packed = [zlib.compress(data[i * stride:(i + 1) * stride], 1) for i in range(n)]
+            packed = [pa.compress(bytes(data[i * stride:(i + 1) * stride]), "zstd", asbytes=True)
+                      for i in range(n)]
             del data[:n * stride]
             spans, done = kept, done + n
             return pa.RecordBatch.from_arrays(
@@ -174,7 +161,7 @@ def write_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: str,
                 attempt = f"{name}.{uuid.uuid4().hex}"
                 out = store.open_output_stream(attempt)
             for tokens in batch.column(2).to_pylist():
-                out.write(zlib.decompress(tokens))
+                out.write(pa.decompress(tokens, stride, "zstd"))
             yield batch.select(["shard", "slot", "spans"])
         if out is not None:
             out.close()
