@@ -162,3 +162,29 @@ def test_listening_pipeline_writes_every_output(spark, data_root, scratch):
     for name in ("clean_songs", "clean_users", "genre_stats", "user_stats", "country_stats",
                  "insights"):
         assert spark.read.parquet(os.path.join(out, name)).count() > 0
+
+
+def test_unreadable_store_is_an_error_not_an_empty_one(spark, scratch):
+    import pathlib
+
+    root = pathlib.Path(scratch, "store", "version=1")
+    root.mkdir(parents=True)
+    (root / "part-00000.parquet").write_bytes(b"made up for the test: not a Parquet file")
+    batch = spark.createDataFrame([(1, "a")], "k int, v string")
+    with pytest.raises(Exception):
+        store.upsert_by_key(spark, str(root.parent), batch, key="k")
+    assert not (root.parent / "version=2").exists()
+
+
+def test_later_row_of_a_batch_wins(spark, scratch):
+    batch = spark.createDataFrame([(1, "a"), (1, "b"), (1, "aa")], "k int, v string").coalesce(1)
+    store.upsert_by_key(spark, f"{scratch}/s", batch, key="k")
+    assert [tuple(r) for r in store.read_store(spark, f"{scratch}/s").collect()] == [(1, "aa")]
+
+
+def test_csv_files_keep_outer_blanks(spark, scratch):
+    from tidewater.sources import files
+
+    rows = spark.createDataFrame([(" rock",), ("rock",)], "genre string")
+    files.write_csv(rows, f"{scratch}/csv")
+    assert {r.genre for r in files.read_csv_strings(spark, f"{scratch}/csv").collect()} == {" rock", "rock"}

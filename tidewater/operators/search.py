@@ -21,7 +21,7 @@ K1, B = 1.2, 0.75
 
 def tokens(text: str | Column) -> Column:
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def bm25_scores(docs: DataFrame, field: str, query: DataFrame, query_field: str = "query",

@@ -25,8 +25,7 @@ COURSE = ["code_module", "code_presentation"]
 KEY = COURSE + ["id_student"]
 CATEGORICAL = ["gender", "region", "highest_education", "imd_band", "age_band", "disability",
                "code_module", "code_presentation"]
-NUMERIC = ["num_of_prev_attempts", "studied_credits", "date_registration", "unregistered",
-           "submissions", "submitted_share", "mean_score", "weighted_score", "banked",
+NUMERIC = ["num_of_prev_attempts", "studied_credits", "date_registration", "submissions", "submitted_share", "mean_score", "weighted_score", "banked",
            "mean_delay"]
 HELD_OUT = 0.2
 
@@ -35,9 +34,8 @@ def enrolment_features(info: DataFrame, registration: DataFrame, submissions: Da
                        assessments: DataFrame) -> DataFrame:
     """One row per enrolment with its label ``final_result`` and the feature columns."""
     enrol = info.dropDuplicates(KEY)
-    reg = registration.dropDuplicates(KEY).select(
-        *KEY, "date_registration",
-        F.col("date_unregistration").isNotNull().cast("double").alias("unregistered"))
+    # Only withdrawn students unregister, so that date would give their result away.
+    reg = registration.dropDuplicates(KEY).select(*KEY, "date_registration")
     per_course = assessments.groupBy(*COURSE).agg(F.count(F.lit(1)).alias("__assessments"))
     subs = submissions.join(assessments.select("id_assessment", *COURSE, "date", "weight"),
                             "id_assessment")
@@ -70,8 +68,8 @@ def split_column(seed: int = 7) -> F.Column:
 
 
 def final_result_model(features: DataFrame) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep")
-                for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}__i" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}__i" for c in CATEGORICAL],
                             outputCols=[f"{c}__v" for c in CATEGORICAL], handleInvalid="keep")
     label = StringIndexer(inputCol="final_result", outputCol="label", handleInvalid="skip")
@@ -79,7 +77,7 @@ def final_result_model(features: DataFrame) -> Pipeline:
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             maxIter=60, regParam=0.001, standardization=True)
-    return Pipeline(stages=indexers + [encoder, label, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, label, assembler, lr])
 
 
 def final_result_classifier(info: DataFrame, registration: DataFrame, submissions: DataFrame,
@@ -90,7 +88,8 @@ def final_result_classifier(info: DataFrame, registration: DataFrame, submission
     train = feats.filter(~F.col("__held_out"))
     test = feats.filter(F.col("__held_out"))
     fitted = final_result_model(train).fit(train)
-    labels = fitted.stages[len(CATEGORICAL) + 1].labels
+    labels = fitted.stages[2].labels
+    fitted.stages[2].setHandleInvalid("keep")  # a result absent from training is scored as well
     scored = fitted.transform(test)
     names = IndexToString(inputCol="prediction", outputCol="predicted_result", labels=labels)
     return (names.transform(scored)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.web import PORTAL_PREFIX, archive_pages, scoped_links
 from tidewater.session import work_dir
-from tidewater.sources.paths import parquet_exists, write_once
+from tidewater.sources.paths import parquet_exists, parquet_if_present, write_once
 from tidewater.sources.tables import read_table
 
 _DEPTH = re.compile(r"depth=(\d+)")
@@ -46,10 +46,8 @@ def link_graph(pages: DataFrame) -> DataFrame:
 
 
 def _depths(spark: SparkSession, root: str) -> list[int]:
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception:
-        return []
+    stored = parquet_if_present(spark, root)
+    files = stored.inputFiles() if stored is not None else []
     return sorted({int(m.group(1)) for f in files if (m := _DEPTH.search(f))})
 
 

@@ -29,7 +29,7 @@ def remove_words(docs: DataFrame, text: str = "text", blocklist: list[str] | Non
                  key: str = "doc_id") -> DataFrame:
     """Per document, the words not in ``blocklist`` (order and repeats kept) and how many
     were removed; a null text gives a null list and 0."""
-    block = list(blocklist or STOP_WORDS)
+    block = list(STOP_WORDS if blocklist is None else blocklist)
     split = spread(docs.select(key, text), key).select(key, words(text).alias("__w"))
     kept = split.select(key, "__w", F.filter("__w", lambda w: ~w.isin(block)).alias("kept"))
     return kept.select(

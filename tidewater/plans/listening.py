@@ -68,9 +68,9 @@ def impute_constant(df: DataFrame, columns: list[str], value="unknown") -> DataF
     return df.fillna({c: value for c in columns})
 
 
-def clean_songs(tracks: DataFrame) -> DataFrame:
+def clean_songs(tracks: DataFrame, numeric: list[str] | None = None) -> DataFrame:
     """Median-fill numbers, fill missing text with 'unknown', bound durations to 30 s..10 min."""
-    out = impute_median(tracks, NUMERIC_TRACK_COLUMNS)
+    out = impute_median(tracks, numeric or NUMERIC_TRACK_COLUMNS)
     out = impute_constant(out, TEXT_TRACK_COLUMNS)
     out = out.withColumn("duration_ms", clip("duration_ms", float(MIN_DURATION_MS),
                                              float(MAX_DURATION_MS)))
@@ -157,7 +157,8 @@ def fact_from_clean(plays: DataFrame, songs: DataFrame, users: DataFrame) -> Dat
 
 def play_fact(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
     """The cleaned play fact every summary is computed from."""
-    return fact_from_clean(plays, clean_songs(tracks), clean_users(listeners))
+    songs = clean_songs(tracks, numeric=["popularity", "duration_ms"])
+    return fact_from_clean(plays, songs, clean_users(listeners))
 
 
 def _completion_rate() -> F.Column:
@@ -407,11 +408,11 @@ def monthly_plays_pivot(plays: DataFrame) -> DataFrame:
 def artist_stats(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per credited artist: plays, distinct listeners, distinct tracks and completion share.
 
-    Plays join the catalogue as in the daily KPI (unknown tracks drop out, a track listed
-    twice counts twice); each non-empty comma-separated name of the track's artists gets the
+    Plays of unknown tracks drop out, and a track listed twice counts once; each non-empty comma-separated name of the track's artists gets the
     play.  Completion uses the raw catalogue duration.
     """
-    catalogue = tracks.select("track_id", "artists", "duration_ms")
+    catalogue = tracks.groupBy("track_id").agg(F.min("artists").alias("artists"),
+                                               F.min("duration_ms").alias("duration_ms"))
     credited = (plays.select("user_id", "track_id", "listened_ms")
                 .join(catalogue, "track_id", "inner")
                 .select("user_id", "track_id",
@@ -871,7 +872,8 @@ SELECT artist, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS unique_listeners,
                 THEN 1.0 ELSE 0.0 END) AS complete_listen_rate
 FROM (SELECT p.user_id, p.track_id, p.listened_ms, t.duration_ms,
              unnest(string_split(t.artists, ',')) AS artist
-      FROM plays p JOIN tracks t ON p.track_id = t.track_id) x
+      FROM plays p JOIN (SELECT track_id, MIN(artists) AS artists, MIN(duration_ms) AS duration_ms
+                         FROM tracks GROUP BY track_id) t ON p.track_id = t.track_id) x
 WHERE artist <> ''
 GROUP BY artist
 """

@@ -83,9 +83,9 @@ def above_twice_mean_balance(customers: DataFrame) -> DataFrame:
     """Mean balance, customers with a balance, and the share above twice the mean."""
     stats = customers.agg(F.avg("c_acctbal").alias("mean_balance"),
                           F.count("c_acctbal").alias("customers"))
-    return (customers.crossJoin(F.broadcast(stats))
-            .groupBy("mean_balance", "customers")
-            .agg(F.count_if(F.col("c_acctbal") > F.col("mean_balance") * 2).alias("__above"))
+    above = (customers.crossJoin(F.broadcast(stats))
+             .agg(F.count_if(F.col("c_acctbal") > F.col("mean_balance") * 2).alias("__above")))
+    return (stats.crossJoin(F.broadcast(above))
             .select("mean_balance", "customers",
                     ratio("__above", "customers").alias("share")))
 

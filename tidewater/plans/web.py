@@ -193,18 +193,18 @@ def new_pages(existing: DataFrame, metadata: DataFrame) -> DataFrame:
             .select(*PAGE_COLUMNS))
 
 
-def category_dimension(existing: DataFrame, pages: DataFrame) -> DataFrame:
-    """Get-or-create: the stored (category_id, category_name) rows plus new names, which get
-    ids after the largest stored id in name order.  Names compare exactly."""
-    names = (pages.select(F.explode("categories").alias("category_name")).distinct()
-             .join(existing.select("category_name"), "category_name", "left_anti"))
-    top = existing.agg(F.coalesce(F.max("category_id"), F.lit(0)).alias("__top"))
-    positioned = ordered_position(names, F.substring("category_name", 1, 1),
-                                  ["category_name"], name="__pos")
-    created = (positioned.crossJoin(F.broadcast(top))
-               .select((F.col("__top") + F.col("__pos")).cast("long").alias("category_id"),
-                       "category_name"))
-    return existing.select("category_id", "category_name").unionByName(created)
+def category_dimension(pages: DataFrame) -> DataFrame:
+    """A ``category_id`` for each distinct ``category_name``; names compare exactly.
+
+    The id is a hash of the name, so a name has the same id in every load.  Two names with one
+    id, which is next to impossible, stop the load.
+    """
+    names = pages.select(F.explode("categories").alias("category_name")).distinct()
+    ids = F.shiftrightunsigned(F.xxhash64("category_name"), 1).alias("category_id")
+    shared = names.groupBy(ids).agg(F.count("*").alias("n"), F.min("category_name").alias("category_name"))
+    return shared.select(
+        F.when(F.col("n") > 1, F.raise_error(F.lit("two category names have the same id")).cast("long"))
+        .otherwise(F.col("category_id")).alias("category_id"), "category_name")
 
 
 def page_category_bridge(pages: DataFrame, categories: DataFrame) -> DataFrame:
@@ -232,14 +232,9 @@ def load_pages(spark: SparkSession, metadata: DataFrame, root: str) -> dict[str,
     batch = new_pages(existing, metadata)
     store.upsert_by_key(spark, pages_root, existing.unionByName(batch), key="filename")
     pages = store.read_store(spark, pages_root)
-    cats_schema = "category_id bigint, category_name string"
-    existing_cats = store.read_store(spark, cats_root,
-                                     spark.createDataFrame([], cats_schema).schema)
-    dims = category_dimension(existing_cats, pages)
-    store.upsert_by_key(spark, cats_root, dims, key="category_name")
+    store.upsert_by_key(spark, cats_root, category_dimension(pages), key="category_name")
     cats = store.read_store(spark, cats_root)
-    store.upsert_by_key(spark, bridge_root, page_category_bridge(pages, cats),
-                        key=["filename", "category_name"])
+    store.replace_store(spark, bridge_root, page_category_bridge(pages, cats))
     return {"pages": pages, "categories": cats,
             "page_categories": store.read_store(spark, bridge_root)}
 
@@ -280,7 +275,7 @@ def archive_pages_job(spark, base):
     archive = archive_pages(_pages(spark, base))
     root = os.path.join(work_dir(spark, "archive_pages"), "archive")
     store_archive(spark, archive, root)
-    return store.read_store(spark, root).select("url", "filename", "html_content", "created_at")
+    return archive
 
 
 def _loaded(spark, base):

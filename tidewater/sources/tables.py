@@ -74,6 +74,19 @@ LINEITEM = _schema(
     ("l_returnflag", S), ("l_linestatus", S), ("l_shipdate", TS),
 )
 DOCUMENTS = _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
+STUDENT_VLE = _schema(
+    ("code_module", S), ("code_presentation", S), ("id_student", L), ("id_site", L), ("date", I),
+    ("sum_click", I),
+)
+BANK = _schema(
+    ("client_id", L), ("age", I), ("job", S), ("education", S), ("balance", L), ("duration", I),
+    ("campaign", I), ("deposit", S),
+)
+PASSENGERS = _schema(
+    ("PassengerId", L), ("Survived", I), ("Pclass", I), ("Name", S), ("Sex", S), ("Age", D),
+    ("SibSp", I), ("Parch", I), ("Ticket", S), ("Fare", D), ("Cabin", S), ("Embarked", S),
+)
+PRICES = _schema(("date", S), ("instrument", S), ("close", D))
 
 SCHEMAS: dict[str, T.StructType] = {
     "tracks": TRACKS,
@@ -92,6 +105,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "orders": ORDERS,
     "lineitem": LINEITEM,
     "documents": DOCUMENTS,
+    "student_vle": STUDENT_VLE,
+    "bank": BANK,
+    "passengers": PASSENGERS,
+    "prices": PRICES,
 }
 
 
