@@ -51,7 +51,13 @@ class Tokenizer:
 
     def document(self, text: str | None) -> bytes:
         """The tokens of a text and the end token; a null or empty text has only that."""
-        return array("H", [*self.encoding.encode_ordinary(text or ""), self.end]).tobytes()
+        tokens = array("H", self.encoding.encode_ordinary(text or ""))
+        tokens.append(self.end)
+        return tokens.tobytes()
+
+    def size(self, text: str | None) -> int:
+        """The number of bytes that ``document`` gives."""
+        return TOKEN.itemsize * (len(self.encoding.encode_ordinary(text or "")) + 1)
 
 
 def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -106,7 +112,7 @@ def write_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: str,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, total = Tokenizer(ranks), 0
         for batch in batches:
-            total += sum(len(tokenizer.document(x)) for x in batch.column(1).to_pylist())
+            total += sum(map(tokenizer.size, batch.column(1).to_pylist()))
         yield pa.RecordBatch.from_pydict({"size": pa.array([total], pa.int64())})
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
