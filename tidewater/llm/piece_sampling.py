@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.texts import read_table
 
 #: Bytes of text segmented at a time; a longer text is taken alone.
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 #: Log probability of a single-byte piece.  It is so low that bytes serve only where nothing else does.
 BYTE = -60.0
 SPACE = ord(" ")
