@@ -39,31 +39,41 @@ def grams(word: str, n: int) -> list[str]:
     return [word[i:i + n] for i in range(len(word) - n + 1)]
 
 
+@dataclass
+class Frequencies:
+    """Log frequencies per language of words or n-grams: a row of ``table`` for each."""
+
+    row: dict[str, int]
+    table: np.ndarray
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies per language of words, and of n-grams by their length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
+    words: Frequencies
+    grams: dict[int, Frequencies]
 
     def score(self, word: str) -> np.ndarray | None:
         """Log frequencies of one word; None if it has no letter."""
         word = letters(word)
         if not word:
             return None
-        if word in self.words:
-            return self.words[word]
+        if word in self.words.row:
+            return self.words.table[self.words.row[word]]
         for n in range(LONGEST, 0, -1):
-            known = [self.grams[n][g] for g in grams(word, n) if g in self.grams[n]]
+            row = self.grams[n].row
+            known = [row[g] for g in grams(word, n) if g in row]
             if known:
-                return sum(known) / len(known)
+                return self.grams[n].table[known].mean(0)
         return np.zeros(len(self.languages))
 
 
-def _log_frequencies(counts: dict[str, np.ndarray], languages: int) -> dict[str, np.ndarray]:
-    totals = sum(counts.values(), np.zeros(languages))
-    return {k: np.log((n + 0.1) / (totals + 0.1 * len(counts))) for k, n in counts.items()}
+def _log_frequencies(counts: dict[str, np.ndarray], languages: int) -> Frequencies:
+    table = np.array(list(counts.values())).reshape(len(counts), languages)
+    return Frequencies({k: i for i, k in enumerate(counts)},
+                       np.log((table + 0.1) / (table.sum(0) + 0.1 * len(counts))))
 
 
 def train(labelled: DataFrame) -> LanguageModel:
