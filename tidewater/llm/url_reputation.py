@@ -99,7 +99,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 
 def junk_page(html: Column) -> Column:
-    """Whether a page's text is littered with symbols: runs of three or more of ``#*$%&|``, at
+    """Whether a page's text is littered with symbols: runs of three or more of ``#*$%|``, at
     least one for every 200 characters.  Null for a null page."""
     return F.regexp_count(html, F.lit(r"[#*$%|]{3,}")) * 200 >= F.length(html)
 
