@@ -29,6 +29,8 @@ VOID_ELEMENTS = frozenset([
 ])
 RAW_TEXT = frozenset(["script", "style"])
 WORD = re.compile(r"\w+")
+#: What begins a tag, comment or declaration.
+CUT_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
 HEADLINE_ID = "firstHeading"
 CONTENT_ID = "mw-content-text"
@@ -142,11 +144,28 @@ class _PageParser(HTMLParser):
             parts.append(data)
 
     def finish(self) -> None:
+        # A tag or comment that is cut off at the end isn't text.
+        if CUT_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         self.close()
         while self.stack:
             t, role = self.stack.pop()
             self._leave(t, role)
 
+    def words(self) -> list[str]:
+        """The words of the content block, once the page is finished."""
+        return WORD.findall("".join(self.content_parts))
+
+
+def page_words(html: str | None) -> list[str]:
+    """The words that ``word_count`` counts, in lower case."""
+    if html is None:
+        return []
+    p = _PageParser()
+    p.feed(html)
+    p.finish()
+    return [word.lower() for word in p.words()]
+
 
 def page_facts(html: str | None) -> dict:
     """Facts of one page (a plain function, also used by tests)."""
@@ -162,7 +181,7 @@ def page_facts(html: str | None) -> dict:
         "headline": "".join(p.headline_parts).strip() if p.headline_parts is not None else "",
         "categories": names[1:],
         "internal_links_count": p.internal_links,
-        "word_count": len(WORD.findall("".join(p.content_parts))) if p.content_seen else 0,
+        "word_count": len(p.words()),
         "hrefs": p.hrefs,
         "has_content": p.content_seen,
         "has_categories": p.categories_seen,
@@ -188,3 +207,19 @@ def parse_pages():
         return parse_series(html)
 
     return parse
+
+
+def parse_words():
+    """The pandas UDF ``html string -> array<string>`` that applies ``page_words``."""
+    import sys
+
+    from pyspark import cloudpickle
+    from pyspark.sql.functions import pandas_udf
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    @pandas_udf("array<string>")
+    def parse(html: pd.Series) -> pd.Series:
+        return html.map(page_words)
+
+    return parse
