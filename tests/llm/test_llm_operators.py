@@ -207,6 +207,28 @@ def test_url_verdicts(spark):
     assert url_reputation.judge_urls(pages, outcomes.limit(0), {}).count() == len(addresses)
 
 
+def test_hosts_full_of_spam_are_blocked(spark, scratch):
+    """Pages made up for the test: one spam host by its name, one by its text, and ordinary ones."""
+    plain, spam = text(ENGLISH, 60, 1), text([*ENGLISH, "casino", "pills"], 60, 2)
+    rows = [(f"http://{host}/{i}", html) for i in range(30) for host, html in [
+        ("www.cheap-pills.example.com", plain), ("quiet.example.com", spam),
+        *((f"h{k}.example.com", plain) for k in range(12))]]
+    rows += [("http://h1.example.com/poker", plain), ("http://adulthood.example.com/", plain)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                  "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/spam/pages.parquet")
+    found = url_reputation.url_reputation_job(spark, f"{scratch}/spam")
+    assert {r.host for r in found.where("verdict = 'block'").collect()} == {
+        "www.cheap-pills.example.com", "quiet.example.com"}
+
+
+def test_registered_domains(spark):
+    hosts = ["www.a.co.uk", "b.co.uk", "x.y.example.com", "example.com", "localhost", "co.uk", ""]
+    made = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert [r[0] for r in made.select(url_reputation.registered_domain(F.col("host"))).collect()] == [
+        "a.co.uk", "b.co.uk", "example.com", "example.com", "localhost", "co.uk", ""]
+
+
 def test_quality_counts(spark, docs, rows):
     extra = "again and again we say it\nagain and again we say it\n # $5 \x0b <b> | é"
     made = docs.select("text").union(spark.createDataFrame([(extra,)], "text string"))

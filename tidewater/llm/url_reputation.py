@@ -4,7 +4,8 @@ Pages with a known outcome (bad or not) are counted per host.  A host with few s
 little by itself, so its rate of bad pages is shrunk towards that of its registered domain, the
 domain's towards that of its suffix, and the suffix's towards the overall rate.  Each level has a
 beta-binomial prior whose weight is fitted to how much the rates on that level differ.  A host is
-blocked if even the lower bound of its posterior rate is too high.  Written rules go first.
+blocked if even the lower bound of its posterior rate is far above the overall rate.  Written
+rules go first.
 """
 
 from __future__ import annotations
@@ -24,8 +25,21 @@ RULES = {
 }
 #: Standard deviations between a host's posterior mean and its lower bound.
 DEVIATIONS = 1.645
-#: A host is blocked if the lower bound of its rate of bad pages is over this.
-WORST_RATE = 0.5
+#: A host is blocked if even at its lower bound, the odds that a page is bad are over this many
+#: times the odds among all pages.
+WORST_ODDS = 5.0
+#: Words that sites made for spam, gambling, pills, adult content or ads use for themselves.
+SPAM_TERMS = (
+    "ads adserver adult bets betting bingo casino cialis escort hookup jackpot lottery payday "
+    "pharmacy pills poker porn replica slots spam viagra xxx"
+).split()
+#: Suffixes of several labels under which anyone can register a name; all others have one label.
+LONG_SUFFIXES = (
+    "ac.jp ac.nz ac.uk ac.za co.id co.il co.in co.jp co.kr co.nz co.th co.uk co.za com.ar com.au "
+    "com.br com.cn com.co com.hk com.mx com.my com.pl com.sg com.tr com.tw com.ua com.vn edu.au "
+    "gov.au gov.uk ltd.uk me.uk ne.jp net.au net.br net.cn net.nz net.uk or.jp or.kr org.au "
+    "org.br org.cn org.nz org.uk org.za plc.uk blogspot.com github.io"
+).split()
 
 
 def url_host(url: Column) -> Column:
@@ -53,6 +67,18 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fits
 
 
+def url_suffix(host: Column) -> Column:
+    """The part of a host under which names are registered: one of ``LONG_SUFFIXES`` or the last label."""
+    last_two = F.substring_index(host, ".", -2)
+    return F.when(last_two.isin(LONG_SUFFIXES), last_two).otherwise(F.substring_index(host, ".", -1))
+
+
+def registered_domain(host: Column) -> Column:
+    """The suffix of a host and the label before it."""
+    return F.when(F.substring_index(host, ".", -2).isin(LONG_SUFFIXES),
+                  F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+
+
 def _shrink(level: DataFrame, key: str, prior: Column) -> DataFrame:
     """Adds ``weight`` (of the prior, in pages) and ``rate`` to rows with ``bad`` of ``n`` pages.
 
@@ -75,16 +101,15 @@ def _shrink(level: DataFrame, key: str, prior: Column) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """``host``, ``rate`` of bad pages (posterior mean) and its lower ``bound``.
+    """``host``, ``rate`` of bad pages (posterior mean), its lower ``bound`` and the ``overall`` rate.
 
     ``outcomes`` has ``host`` and ``bad`` (boolean), one row for each page with a known outcome;
-    null outcomes are left out.  The registered domain is taken to be a host's last two labels
-    and the suffix its last.
+    null outcomes are left out.
     """
     hosts = (outcomes.where("bad is not null").groupBy("host")
              .agg(F.count_if("bad").alias("bad"), F.count("*").alias("n"))
-             .withColumn("domain", F.substring_index("host", ".", -2))
-             .withColumn("suffix", F.substring_index("host", ".", -1)))
+             .withColumn("domain", registered_domain(F.col("host")))
+             .withColumn("suffix", url_suffix(F.col("host"))))
     totals = [F.sum("bad").alias("bad"), F.sum("n").alias("n")]
     overall = hosts.agg(*totals).select(((F.col("bad") + 1) / (F.col("n") + 2)).alias("up"))
     suffixes = _shrink(hosts.groupBy("suffix").agg(*totals).crossJoin(F.broadcast(overall)),
@@ -95,13 +120,20 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     rated = _shrink(hosts.join(domains.select("domain", F.col("rate").alias("up")), "domain"),
                     "host", F.col("up"))
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("weight") + 1))
-    return rated.select("host", "rate", (F.col("rate") - DEVIATIONS * deviation).alias("bound"))
+    return (rated.crossJoin(F.broadcast(overall.select(F.col("up").alias("overall"))))
+            .select("host", "rate", (F.col("rate") - DEVIATIONS * deviation).alias("bound"), "overall"))
+
 
+def bad_page(url: Column, html: Column) -> Column:
+    """Whether a page is spam or junk by its own address and text.
 
-def junk_page(html: Column) -> Column:
-    """Whether a page's text is littered with symbols: runs of three or more of ``#*$%|``, at
-    least one for every 200 characters.  Null for a null page."""
-    return F.regexp_count(html, F.lit(r"[#*$%|]{3,}")) * 200 >= F.length(html)
+    It is if a spam term stands in its url as a whole word, or if its text is littered with spam
+    terms and runs of three or more of ``#*$%|``: at least one for every 200 characters.  Null if
+    neither part says so and one of them is null.
+    """
+    terms = "|".join(SPAM_TERMS)
+    found = F.regexp_count(html, F.lit(rf"[#*$%|]{{3,}}|\b(?i:{terms})\b"))
+    return url.rlike(rf"(?i)(?<![a-z])({terms})(?![a-z])") | (found * 200 >= F.length(html))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -113,7 +145,9 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str]) ->
     judged = (pages.select("page_id", url_host(F.col("url")).alias("host"),
                            url_path(F.col("url")).alias("path"))
               .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)))
-    blocked = (host_reputation(outcomes).where(F.col("bound") > WORST_RATE)
+    odds = F.col("bound") / (1 - F.col("bound"))
+    usual = F.col("overall") / (1 - F.col("overall"))
+    blocked = (host_reputation(outcomes).where(odds > WORST_ODDS * usual)
                .select("host", F.lit("block").alias("reputation")))
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
@@ -124,7 +158,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str]) ->
 
 
 def url_reputation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts on the addresses of all pages; a page counts as bad if its own text is junk."""
+    """Verdicts on the addresses of all pages; a page counts as bad by its own url and text."""
     pages = read_table(spark, folder, "pages")
-    outcomes = pages.select(url_host(F.col("url")).alias("host"), junk_page(F.col("html")).alias("bad"))
+    outcomes = pages.select(url_host(F.col("url")).alias("host"),
+                             bad_page(F.col("url"), F.col("html")).alias("bad"))
     return judge_urls(pages, outcomes, RULES)
