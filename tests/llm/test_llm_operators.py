@@ -247,6 +247,20 @@ def test_quality_counts(spark, docs, rows):
     assert kept.columns == docs.columns and 0 < kept.count() < len(rows)
 
 
+def test_clean_text_needs_no_listed_stop_words(spark):
+    """Made-up texts: short English, Polish and Russian pass; a long list of names does not."""
+    short = "Fresh bread costs three coins; butter costs five coins today."
+    polish = ("Rano wyszedłem z domu i poszedłem na targ, bo w domu nie było już chleba. Na targu było "
+              "dużo ludzi i każdy mówił o pogodzie, która w tym roku jest bardzo zła. Kupiłem chleb i ser, "
+              "a potem wróciłem do domu z sąsiadem, który też był na targu i niósł w koszyku jabłka i gruszki.")
+    russian = ("Утром я вышел из дома и пошёл на рынок, потому что в доме уже не было хлеба. На рынке было "
+               "много людей, и все говорили о погоде, которая в этом году очень плохая. Я купил хлеб и сыр, "
+               "а потом вернулся в дом с соседом, который тоже был на рынке и нёс в корзине яблоки и груши.")
+    names = " ".join(f"item{i}" for i in range(60))
+    made = spark.createDataFrame(enumerate([short, polish, russian, names]), "doc_id long, text string")
+    assert sorted(r.doc_id for r in quality.good_documents(made).collect()) == [0, 1, 2]
+
+
 def test_shards_grow_by_moving_only_into_the_new_one(spark, none):
     many = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     odd = spark.createDataFrame([(None, None), (1, None), (1, None)], "doc_id long, text string")

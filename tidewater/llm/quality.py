@@ -23,12 +23,15 @@ STOP_WORDS = (
     "el los las y por con para del se no al lo su más como una"
 ).split()
 
+#: Texts of fewer words can lack function words by chance; their share isn't judged.
+LONG_TEXT = 50
+
 #: Measure, smallest and largest value allowed (None: no limit).  A document fails the table if
 #: any measure is outside.
 THRESHOLDS = [
     ("mean_word_length", 2.0, 12.0),
     ("symbols_per_word", None, 0.25),
-    ("stop_word_share", 0.03, None),
+    ("function_word_share", 0.03, None),
     ("duplicate_line_share", None, 0.5),
 ]
 
@@ -75,6 +78,10 @@ def measures(text: Column) -> Column:
 
     Words are runs of characters other than white space.  A null or empty text has no words; all
     its counts are 0 and its ratios null.
+
+    Function words are the stop words or, as running text in any other language repeats its own,
+    the repeats of words of up to four characters, whichever are more.  Their share is 1 for texts
+    of fewer than ``LONG_TEXT`` words.
     """
     value = F.coalesce(text, F.lit(""))
     trimmed = F.btrim(value, F.lit(" \t\n\x0b\f\r"))
@@ -86,6 +93,7 @@ def measures(text: Column) -> Column:
 
     def count(cut: Column) -> Column:
         words, lines = cut["words"], cut["lines"]
+        short = F.transform(F.filter(words, lambda w: F.char_length(w) <= 4), F.lower)
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -93,7 +101,9 @@ def measures(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _bind(_windows(words), _repeated_words).alias("n_repeat_words"),
             F.size(lines).alias("n_lines"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"))
+            F.greatest(F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+                       _bind(short, lambda s: F.size(s) - F.size(F.array_distinct(s))))
+            .alias("n_function_words"))
 
     def rate(counts: Column) -> Column:
         return F.struct(
@@ -101,7 +111,8 @@ def measures(text: Column) -> Column:
                                            "n_repeat_words")),
             F.try_divide(counts["word_chars"], counts["n_words"]).alias("mean_word_length"),
             F.try_divide(counts["n_symbols"], counts["n_words"]).alias("symbols_per_word"),
-            F.try_divide(counts["n_stop_words"], counts["n_words"]).alias("stop_word_share"),
+            F.when(counts["n_words"] < LONG_TEXT, F.lit(1.0)).otherwise(
+                F.try_divide(counts["n_function_words"], counts["n_words"])).alias("function_word_share"),
             F.try_divide(counts["n_dup_lines"], counts["n_lines"]).alias("duplicate_line_share"))
 
     return _bind(_bind(cut, count), rate)
