@@ -169,6 +169,24 @@ def test_exchange_separates_words_of_two_languages():
     assert len(set(found[[0, 2, 4, 6]])) == len(set(found[[1, 3, 5, 7]])) == 1 and found[0] != found[1]
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark, scratch, monkeypatch):
+    """Made-up words: those in -ing stand between letters, those in -ous between digits, but for ten."""
+    monkeypatch.setattr(class_model, "FIRST_WORDS", 16)
+    rng = random.Random(4)
+    words = ([(f"p{i}ing", "abcdefgh") for i in range(300)] + [(f"q{i}ous", "12345678") for i in range(300)]
+             + [(f"odd{i}ous", "abcdefgh") for i in range(10)])
+    made = spark.createDataFrame([(i, f"{rng.choice(around)} {word} {rng.choice(around)}", True)
+                                  for i, (word, around) in enumerate(words)],
+                                 "doc_id long, text string, training boolean")
+    blocks = class_model.save(class_model.text_blocks(made), scratch, "blocks")
+    counts = (made.select(F.explode(F.split("text", " ")).alias("word"))
+              .withColumn("word", F.col("word").cast("binary")).groupBy("word").agg(F.count("*").alias("n")))
+    found = {bytes(r.word).decode(): r["class"] for r in
+             class_model.classed_words(blocks, class_model.FirstClasses(blocks, counts)).collect()}
+    assert len(found) == len(words) + 16
+    assert {found[f"odd{i}ous"] for i in range(10)} == {found["p1ing"]} != {found["q1ous"]}
+
+
 def test_benchmark_items_in_documents(spark, docs, none, scratch):
     items = [(1, "one two three four five six seven eight nine ten eleven"), (2, None), (3, ""),
              (4, "short item"), (5, "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda my")]

@@ -1,17 +1,18 @@
 """Scores texts with a class-based bigram model whose word classes come from exchange clustering.
 
 The probability of a word is that of its class after the class of the word before, times that
-of the word within its class.  The most frequent words are put in classes by exchange: each word
-in turn moves to the class that makes the training text most likely, given all bigram counts.
-The other words are classed by their endings.  All counts are taken over the whole training text
-by Spark.  Only tables of fixed size reach the driver: the frequent words, and the bigrams
-between frequent words and endings.
+of the word within its class.  Exchange moves a word to the class that makes the training text most
+likely, given all bigram counts.  It starts with the most frequent words, one after the other, while
+the others are classed by their endings.  Then every other word of the training text, however rare,
+moves to its best class, given the classes around all its occurrences.
+
+Texts are kept as blocks of word numbers with a list of the block's words.  What is known of a word
+is joined to these lists, so no task holds the vocabulary and a frequent word is one row a block.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -21,48 +22,89 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.language import held_out
-from tidewater.llm.texts import (Memo, WordTable, most_frequent, read_table, save,
-                                 summed_vectors, utf8)
+from tidewater.llm.texts import most_frequent, read_table, save, summed_vectors, utf8
 from tidewater.session import work_dir
 
-#: Words placed by exchange clustering, the classes they go to, and the classes by ending.
-CLUSTERED_WORDS = 1000
+#: Words that start the clustering, the classes they go to, and the first classes of other words.
+FIRST_WORDS = 1000
 CLASSES = 60
 ENDINGS = 128
-#: Frequent words whose counts every task holds; rarer words are counted through a join.
-HELD_WORDS = 200_000
-#: Different words that a task counts before it passes the counts on.
-FLUSH = 400_000
+#: All classes; the one after those of the first words is for the ends of texts.
+SIZE = CLASSES + 1 + ENDINGS
+#: Tokens after which a block ends with the text.
+BLOCK = 1_000_000
+#: Hashed endings by which words that aren't in the training text are classed.
+GUESSES = 1 << 16
 #: Weight of a class's overall share against its share after one class, in tokens.
 SMOOTHING = 20.0
+#: Stands for the end of a text; it is number 0 in every block.
+END = b""
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (UTF-8, A-Z in lower case) and its count ``n`` in the first column of ``texts``."""
+class _Numbers(dict):
+    """Numbers words in the order of their first use."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            for part in range(0, len(words := list(totals)), 50_000):
-                some = words[part:part + 50_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(some, pa.binary()),
-                     pa.array([totals[w] for w in some], pa.int64())], ["word", "n"])
 
-        totals: Counter = Counter()
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``training`` and ``text`` as blocks of whole texts.
+
+    ``words`` are the words of a block (UTF-8, A-Z in lower case), ``n`` their counts in training
+    texts, ``tokens`` their numbers in order as 32-bit integers, lowest bytes first.
+    """
+    kind = pa.schema([("words", pa.list_(pa.binary())), ("n", pa.list_(pa.int64())),
+                      ("tokens", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
+                      ("training", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64()))])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            tokens = np.frombuffer(sequence, np.int32)
+            lengths = np.diff(ends, prepend=0)
+            n = np.bincount(tokens[np.repeat(np.array(training, bool), lengths)],
+                            minlength=len(numbers))
+            values = (list(numbers), n, tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), ids,
+                      training, lengths)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([v], f.type) for v, f in zip(values, kind)], schema=kind)
+
+        numbers, sequence, ids, training, ends = _Numbers({END: 0}), array("i"), [], [], []
         for batch in batches:
-            for data in utf8(batch.column(0)):
-                totals.update(data.lower().split())
-                if len(totals) > FLUSH:
-                    yield from rows()
-                    totals = Counter()
-        yield from rows()
+            for doc_id, trains, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                            utf8(batch.column(2))):
+                sequence.extend(map(numbers.__getitem__, data.lower().split()))
+                sequence.append(0)
+                ids.append(doc_id)
+                training.append(trains)
+                ends.append(len(sequence))
+                if len(sequence) >= BLOCK:
+                    yield block()
+                    numbers, sequence, ids, training, ends = _Numbers({END: 0}), array("i"), [], [], []
+        if ids:
+            yield block()
+
+    return docs.select(F.col("doc_id").cast("long"), "training", "text").mapInArrow(
+        cut, "words array<binary>, n array<long>, tokens binary, doc_ids array<long>, "
+             "training array<boolean>, lengths array<long>").withColumn(
+        "block", F.monotonically_increasing_id())
 
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _tokens(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
 
-def ending(word: bytes) -> int:
-    """The ending class of a word, from its last three bytes."""
-    return crc32(word[-3:]) % ENDINGS
+
+def _training_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of neighbouring words in the training texts of a block."""
+    tokens = _tokens(row["tokens"])
+    chosen = np.repeat(np.array(row["training"], bool), row["lengths"])
+    return np.concatenate([[0], tokens[:-1]])[chosen], tokens[chosen]
+
+
+def ending(word: bytes, endings: int = ENDINGS) -> int:
+    """A number for the last three bytes of a word."""
+    return crc32(word[-3:]) % endings
 
 
 def _entropy(n: np.ndarray) -> np.ndarray:
@@ -118,124 +160,229 @@ def exchange(bigrams: np.ndarray, words: int, classes: int, rounds: int = 5) ->
     return of
 
 
-class ClassModel:
-    """Class bigrams and word counts for scoring; ``held`` has up to ``HELD_WORDS`` words."""
+class FirstClasses:
+    """The classes that words have before all of them move, and the class bigrams by these."""
 
-    def __init__(self, counts: DataFrame, texts: DataFrame):
-        """``counts`` are the saved word counts of the training ``texts`` (first column)."""
-        self.ends = texts.count()
-        tokens, words = counts.agg(F.sum("n"), F.count("*")).first()
-        self.tokens = (tokens or 0) + self.ends
-        self.vocabulary = words + (self.ends > 0)
-        top = sorted(most_frequent(counts, HELD_WORDS), key=lambda r: (-r["n"], r["word"]))
-        self.held = {row["word"]: row["n"] for row in top}
-        clustered = list(self.held)[:CLUSTERED_WORDS]
-        self.unit = {word: i for i, word in enumerate(clustered)}
-        self.end = len(clustered)
-        units = self.end + 1 + ENDINGS
-        unit_of = self.unit_of
+    def __init__(self, blocks: DataFrame, counts: DataFrame):
+        top = sorted(most_frequent(counts.where(F.length("word") > 0), FIRST_WORDS),
+                     key=lambda r: (-r["n"], r["word"]))
+        self.unit = {row["word"]: i for i, row in enumerate(top)}
+        self.unit[END] = end = len(top)
+        self.end = end
+        units, unit_of = end + 1 + ENDINGS, self.unit_of
 
         def pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            memo, total = Memo(unit_of), np.zeros(units * units, np.int64)
+            total = np.zeros(units * units, np.int64)
             for batch in batches:
-                sequence = array("i", [self.end])
-                for data in utf8(batch.column(0)):
-                    sequence.extend(map(memo.__getitem__, data.lower().split()))
-                    sequence.append(self.end)
-                    memo.trim()
-                at = np.frombuffer(sequence, np.int32).astype(np.int64)
-                total += np.bincount(at[:-1] * units + at[1:], minlength=units * units)
+                for row in batch.to_pylist():
+                    own = np.array([unit_of(w) for w in row["words"]], np.int64)
+                    before, after = _training_pairs(row)
+                    total += np.bincount(own[before] * units + own[after], minlength=units * units)
             return total
 
-        bigrams = summed_vectors(texts, units * units, pairs).reshape(units, units)
-        self.class_of = exchange(bigrams, self.end, CLASSES)
-        size = int(self.class_of.max()) + 1
-        table = np.zeros((size, size))
-        np.add.at(table, (self.class_of[:, None], self.class_of[None, :]), bigrams)
-        seen = table.sum(0)
-        share = (seen + 1) / (seen.sum() + size)
-        self.transition = np.log10(
-            (table + SMOOTHING * share) / (table.sum(1, keepdims=True) + SMOOTHING))
-        # Words within a class: clustered words by their count; of those classed by ending, one
-        # count is added to each and to all unseen words together.
-        form = F.crc32(F.expr("substring(word, -3, 3)")) % ENDINGS
-        by_form = {r[0]: r[1:] for r in counts.groupBy(form).agg(F.sum("n"), F.count("*")).collect()}
-        for word in clustered:
-            n, kinds = by_form[ending(word)]
-            by_form[ending(word)] = (n - self.held[word], kinds - 1)
-        inside = np.zeros(size)
-        np.add.at(inside, self.class_of[:self.end + 1],
-                  [*(self.held[w] for w in clustered), max(self.ends, 1)])
-        for form, (n, kinds) in by_form.items():
-            inside[self.class_of[self.end + 1 + form]] = n + kinds
-        inside[self.class_of[self.end + 1:]] += 1
-        self.inside = np.log10(np.maximum(inside, 1))
+        bigrams = summed_vectors(blocks.select("words", "tokens", "training", "lengths"),
+                                 units * units, pairs).reshape(units, units)
+        self.class_of = exchange(bigrams, end, CLASSES)
+        self.table = np.zeros((SIZE, SIZE))
+        np.add.at(self.table, (self.class_of[:, None], self.class_of[None, :]), bigrams)
 
     def unit_of(self, word: bytes) -> int:
-        return self.unit.get(word, self.end + 1 + ending(word))
+        return self.unit[word] if word in self.unit else self.end + 1 + ending(word)
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return self.class_of[[self.unit_of(w) for w in words]]
 
-def _partial_scores(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """All of each score that doesn't need the counts of rare words, and those words."""
-    kind = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()),
-                      ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-                      ("rare", pa.list_(pa.binary()))])
-    base_norm = np.log10(model.tokens + model.vocabulary + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def place(word: bytes | None) -> tuple[int, float, float, bool]:
-            """Class, log of the count for the base and within the class, and whether it is rare."""
-            unit = model.end if word is None else model.unit_of(word)
-            n = model.ends if word is None else model.held.get(word)
-            if n is None:
-                return model.class_of[unit], 0, 0, True
-            more = unit > model.end
-            return model.class_of[unit], np.log10(n + 1), np.log10(max(n + more, 1)), False
-
-        table = WordTable(place, 4)
+def best_classes(word: np.ndarray, context: np.ndarray, n: np.ndarray, old: np.ndarray,
+                 table: np.ndarray) -> np.ndarray:
+    """The class of each word that makes the training text most likely while the others stay.
+
+    Word ``word[i]`` stands ``n[i]`` times before class ``context[i]``, or after class
+    ``context[i] - SIZE``.  Words are numbered from 0 and in order, and each pair comes once.
+    ``old`` are their classes now, ``table`` the class bigrams by these.
+    """
+    around = np.concatenate([table.T, table])
+    total = np.bincount(word, n * (context < SIZE), len(old))
+    best = np.empty(len(old), np.int64)
+    start = np.searchsorted(word, np.arange(len(old) + 1))
+    sums = np.stack([table.sum(1), table.sum(0)])
+    for first in range(0, len(old), 500):
+        last = min(first + 500, len(old))
+        part, own = slice(start[first], start[last]), old[first:last]
+        kinds, at = np.unique(n[part] * (2 * SIZE) + context[part], return_inverse=True)
+        seen = around[kinds % (2 * SIZE)]
+        more = _entropy(seen + (kinds // (2 * SIZE))[:, None]) - _entropy(seen)
+        gain = np.add.reduceat(more[at], start[first:last] - start[first])
+        # In its own class, the word is already counted.
+        seen = around[context[part], old[word[part]]]
+        stay = np.bincount(word[part] - first, _entropy(seen) - _entropy(seen - n[part]), last - first)
+        size = total[first:last, None]
+        rows = np.arange(last - first)
+        for side in sums:
+            gain -= _entropy(side + size) - _entropy(side)
+            stay -= _entropy(side[own]) - _entropy(side[own] - size[:, 0])
+        gain[rows, own] = stay + 1e-6
+        # All words move at once, so an empty class would draw in unlike ones.
+        gain[:, (sums[0] == 0) | (np.arange(SIZE) == CLASSES)] = -np.inf
+        best[first:last] = gain.argmax(1)
+    return best
+
+
+def classed_words(blocks: DataFrame, first: FirstClasses) -> DataFrame:
+    """``word``, ``class`` and count ``n`` of every word in the training texts."""
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = first.of(row["words"])
+                before, after = _training_pairs(row)
+                keys, n = np.unique(np.concatenate([
+                    before * (2 * SIZE) + own[after],
+                    after.astype(np.int64) * (2 * SIZE) + SIZE + own[before]]), return_counts=True)
+                word = keys // (2 * SIZE)
+                keys, n, word = keys[word > 0], n[word > 0], word[word > 0]
+                starts = np.flatnonzero(np.diff(word, prepend=0))
+                links = pa.ListArray.from_arrays(
+                    pa.array(np.append(starts, len(word)), pa.int32()),
+                    pa.array(n * (2 * SIZE) + keys % (2 * SIZE), pa.int64()))
+                words = pa.array([row["words"][i] for i in word[starts].tolist()], pa.binary())
+                for at in range(0, len(words), 20_000):
+                    yield pa.RecordBatch.from_arrays(
+                        [words[at:at + 20_000], links[at:at + 20_000]], ["word", "links"])
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def moved(words: list[bytes], links: list[pa.Array]) -> pa.RecordBatch:
+            """Rows of the same word follow each other."""
+            new = np.array([i == 0 or w != words[i - 1] for i, w in enumerate(words)], bool)
+            names = [w for w, is_new in zip(words, new) if is_new]
+            sizes = np.concatenate([x.value_lengths().to_numpy() for x in links])
+            packed = np.concatenate([x.flatten().to_numpy() for x in links])
+            keys, at = np.unique(np.repeat(np.cumsum(new) - 1, sizes) * (2 * SIZE)
+                                 + packed % (2 * SIZE), return_inverse=True)
+            n = np.bincount(at, packed // (2 * SIZE)).astype(np.int64)
+            word, context = keys // (2 * SIZE), keys % (2 * SIZE)
+            old = first.of(names)
+            placed = np.array([w in first.unit for w in names], bool)  # one by one, which is better
+            found = np.where(placed, old, best_classes(word, context, n, old, first.table))
+            count = np.bincount(word, n * (context < SIZE), len(names)).astype(np.int64)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.binary()), pa.array(found, pa.int32()), pa.array(count)],
+                ["word", "class", "n"])
+
+        words, links = [], []
         for batch in batches:
-            rows = []
-            for data in utf8(batch.column(2)):
-                words = data.lower().split()
-                classes, base, within, is_rare = table.rows([*words, None]).T
-                classes = classes.astype(np.int64)
-                rare = np.flatnonzero(is_rare)
-                before = np.concatenate([model.class_of[[model.end]], classes[:-1]])
-                rows.append((len(classes), len(classes) - len(rare) - (model.ends == 0),
-                             base.sum() - len(classes) * base_norm,
-                             (model.transition[before, classes] - model.inside[classes]
-                              + within).sum(), [words[i] for i in rare.tolist()]))
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1).cast(pa.int64()),
-                 *(pa.array(c, f.type) for c, f in zip(columns, list(kind)[2:]))], schema=kind)
-
-    return texts.mapInArrow(score, "row long, doc_id long, n_tokens long, n_known long, "
-                                   "base double, score double, rare array<binary>")
+            words += batch.column(0).to_pylist()
+            links.append(batch.column(1))
+            cut = words.index(words[-1], max(0, len(words) - len(batch))) if words else 0
+            if cut > len(words) - len(batch):  # the last word may go on in the next batch
+                rest = len(batch) - (len(words) - cut)
+                yield moved(words[:cut], [*links[:-1], links[-1][:rest]])
+                words, links = words[cut:], [links[-1][rest:]]
+        if words:
+            yield moved(words, links)
+
+    return (blocks.select("words", "tokens", "training", "lengths")
+            .mapInArrow(contexts, "word binary, links array<long>")
+            .repartition("word").sortWithinPartitions("word")
+            .mapInArrow(move, "word binary, class int, n long"))
 
 
 def class_model_scores(docs: DataFrame, in_training: Column, folder: str) -> DataFrame:
     """Log10 probability of every text under the class model, learnt from the rows ``in_training``.
 
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
-    (unigrams with one count added) and ``score``.  A text is its words, cut at white space with
-    A-Z in lower case, and one end token; a null text is empty.  Repeated rows are kept.  Tables
-    between steps go below ``folder``.
+    Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (unigrams with
+    one count added) and ``score``.  A text is its words, cut at white space with A-Z in lower case,
+    and one end token; a null text is empty.  Repeated rows are kept.  Tables between steps go below
+    ``folder``.
     """
-    training = docs.where(in_training).select("text")
-    counts = save(word_counts(training), folder, "counts")
-    model = ClassModel(counts, training)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    parts = save(_partial_scores(rows, model), folder, "partial")
-    rare = (parts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more"),
-                                F.count("n").alias("known")))
-    more = F.coalesce("more", F.lit(0.0))
-    return parts.join(rare, "row", "left").select(
-        "doc_id", "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+    training = F.coalesce(in_training, F.lit(False)).alias("training")
+    blocks = save(text_blocks(docs.select("doc_id", training, "text")), folder, "blocks")
+    counts = save(blocks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), "n")))
+                  .toDF("word", "n").where("n > 0").groupBy("word").agg(F.sum("n").alias("n")),
+                  folder, "counts")
+    tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    ends = (counts.where(F.length("word") == 0).first() or {"n": 0})["n"]
+    words = save(classed_words(blocks, FirstClasses(blocks, counts)), folder, "words")
+    # An unseen word goes where most words with its ending are that were seen once.
+    guess = np.arange(GUESSES) % ENDINGS + CLASSES + 1
+    form = (F.crc32(F.expr("substring(word, -3, 3)")) % GUESSES).alias("form")
+    for at, of in (words.where("n = 1").groupBy(form, "class").count().groupBy("form")
+                   .agg(F.max(F.struct("count", "class"))["class"]).collect()):
+        guess[at] = of
+    # Within a class, all unseen words together count as one token.
+    inside = np.zeros(SIZE)
+    inside[guess] = 1
+    for of, n in words.groupBy("class").agg(F.sum("n")).collect():
+        inside[of] += n
+    inside = np.log10(np.maximum(inside, 1))
+    norm = np.log10(tokens + vocabulary + 1)
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = {c: batch.column(c)[i] for c in batch.schema.names}
+                names = row["words"].as_py()
+                found = row["found"].values
+                at = found.field("at").to_numpy()
+                of, n = np.full(len(names), -1), np.zeros(len(names), np.int64)
+                of[at], n[at] = found.field("class").to_numpy(), found.field("n").to_numpy()
+                for k in np.flatnonzero(of < 0).tolist():
+                    of[k] = guess[ending(names[k], GUESSES)]
+                within = np.log10(np.maximum(n, 1)) - inside[of]
+                of[0], n[0], within[0] = CLASSES, ends, 0
+                sequence = _tokens(row["tokens"].as_py())
+                lengths = row["lengths"].values.to_numpy()
+                starts = np.cumsum(lengths) - lengths
+                classes = of.astype(np.uint8)[sequence].tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [row["doc_ids"].values, row["training"].values, pa.array(lengths),
+                     pa.array(np.add.reduceat((n > 0).astype(np.int64)[sequence], starts)),
+                     pa.array(np.add.reduceat((np.log10(n + 1) - norm)[sequence], starts)),
+                     pa.array(np.add.reduceat(within[sequence], starts)),
+                     pa.array([classes[a:a + k] for a, k in zip(starts.tolist(), lengths.tolist())],
+                              pa.binary())],
+                    ["doc_id", "training", "n_tokens", "n_known", "base_score", "within", "classes"])
+
+    known = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(words, "word")
+             .groupBy("block").agg(F.collect_list(F.struct("at", "class", "n")).alias("found")))
+    none = F.array().cast("array<struct<at:int,class:int,n:bigint>>")
+    coded = save(blocks.drop("n").join(known, "block", "left")
+                 .withColumn("found", F.coalesce("found", none))
+                 .mapInArrow(sequences, "doc_id long, training boolean, n_tokens long, n_known long, "
+                                        "base_score double, within double, classes binary"),
+                 folder, "coded")
+
+    def steps(column: pa.Array) -> np.ndarray:
+        """Each class and the one before it as one number."""
+        of = np.frombuffer(b"".join(column.to_pylist()), np.uint8).astype(np.int64)
+        return np.concatenate([[CLASSES], of[:-1]])[:len(of)] * SIZE + of
+
+    def bigrams(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(SIZE * SIZE, np.int64)
+        for batch in batches:
+            total += np.bincount(steps(batch.column(0)), minlength=SIZE * SIZE)
+        return total
+
+    table = summed_vectors(coded.where("training").select("classes"), SIZE * SIZE,
+                           bigrams).reshape(SIZE, SIZE)
+    share = (table.sum(0) + 1) / (table.sum() + SIZE)
+    transition = np.log10((table + SMOOTHING * share)
+                          / (table.sum(1, keepdims=True) + SMOOTHING)).ravel()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                lengths = batch.column("n_tokens").to_numpy()
+                moves = np.add.reduceat(transition[steps(batch.column("classes"))],
+                                        np.cumsum(lengths) - lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:4], pa.array(batch.column("within").to_numpy() + moves)],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return (coded.select("doc_id", "n_tokens", "n_known", "base_score", "within", "classes")
+            .mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                    "base_score", "score"))
 
 
 def class_model_job(spark: SparkSession, folder: str) -> DataFrame:
