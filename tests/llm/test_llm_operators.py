@@ -159,6 +159,40 @@ def test_class_model_scores(docs, none, rows, scratch):
     assert class_model.class_model_scores(none, training, f"{scratch}/b").count() == 0
 
 
+def test_class_model_scores_follow_from_classes(spark, scratch, monkeypatch):
+    """The score of known words from the classes alone, word by word."""
+    monkeypatch.setattr(class_model, "FIRST_WORDS", 10)
+    monkeypatch.setattr(class_model, "BLOCK", 300)
+    texts = [text(ENGLISH if i % 2 else GERMAN, 20 + i, i) for i in range(60)]
+    made = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    scored = {r.doc_id: r for r in class_model.class_model_scores(made, F.col("doc_id") < 50, scratch).collect()}
+    words = {bytes(r.word).decode(): (r["class"], r.n) for r in spark.read.parquet(f"{scratch}/words").collect()}
+    assert {w: n for w, (_, n) in words.items()} == Counter(w for t in texts[:50] for w in t.split())
+    size, end = class_model.SIZE, class_model.CLASSES
+    steps = Counter()
+    for t in texts[:50]:
+        of = [end, *(words[w][0] for w in t.split()), end]
+        steps.update(zip(of, of[1:]))
+    before, after = Counter(), Counter()
+    for (a, b), n in steps.items():
+        before[a] += n
+        after[b] += n
+    inside = Counter()
+    for of, n in words.values():
+        inside[of] += n
+    unseen = {of for of, _ in words.values()} & set(range(end + 1, size))
+    total, weight = sum(steps.values()), class_model.SMOOTHING
+    for i, t in enumerate(texts):
+        assert scored[i].n_known == scored[i].n_tokens == len(t.split()) + 1
+        of = [end, *(words[w][0] for w in t.split()), end]
+        moves = sum(log10((steps[a, b] + weight * (after[b] + 1) / (total + size)) / (before[a] + weight))
+                    for a, b in zip(of, of[1:]))
+        # A class in which unseen words are expected holds one token more.
+        least, most = (sum(log10(words[w][1] / (inside[words[w][0]] + extra * (words[w][0] in unseen)))
+                           for w in t.split()) for extra in (1, 0))
+        assert moves + least - 1e-6 <= scored[i].score <= moves + most + 1e-6
+
+
 def test_exchange_separates_words_of_two_languages():
     bigrams = np.zeros((9, 9), int)
     for group in ((0, 2, 4, 6), (1, 3, 5, 7)):

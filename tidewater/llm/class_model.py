@@ -7,7 +7,8 @@ the others are classed by their endings.  Then every other word of the training
 moves to its best class, given the classes around all its occurrences.
 
 Texts are kept as blocks of word numbers with a list of the block's words.  What is known of a word
-is joined to these lists, so no task holds the vocabulary and a frequent word is one row a block.
+goes to each block that has it as one row, so no task holds the vocabulary and a frequent word is one
+row a block.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,12 @@ class _Numbers(dict):
 def text_blocks(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``training`` and ``text`` as blocks of whole texts.
 
-    ``words`` are the words of a block (UTF-8, A-Z in lower case), ``n`` their counts in training
-    texts, ``tokens`` their numbers in order as 32-bit integers, lowest bytes first.
+    ``words`` are the words of a block (UTF-8, A-Z in lower case), ``endings`` a byte for the ending of
+    each, ``n`` their counts in training texts, ``tokens`` their numbers in order as 32-bit integers,
+    lowest bytes first.
     """
-    kind = pa.schema([("words", pa.list_(pa.binary())), ("n", pa.list_(pa.int64())),
-                      ("tokens", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
+    kind = pa.schema([("words", pa.list_(pa.binary())), ("endings", pa.binary()),
+                      ("n", pa.list_(pa.int64())), ("tokens", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
                       ("training", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +68,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             lengths = np.diff(ends, prepend=0)
             n = np.bincount(tokens[np.repeat(np.array(training, bool), lengths)],
                             minlength=len(numbers))
-            values = (list(numbers), n, tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), ids,
+            values = (list(numbers), bytes(map(ending, numbers)), n, tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), ids,
                       training, lengths)
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], f.type) for v, f in zip(values, kind)], schema=kind)
@@ -86,19 +89,25 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             yield block()
 
     return docs.select(F.col("doc_id").cast("long"), "training", "text").mapInArrow(
-        cut, "words array<binary>, n array<long>, tokens binary, doc_ids array<long>, "
+        cut, "words array<binary>, endings binary, n array<long>, tokens binary, doc_ids array<long>, "
              "training array<boolean>, lengths array<long>").withColumn(
         "block", F.monotonically_increasing_id())
 
 
-def _tokens(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield {name: batch.column(name)[i] for name in batch.schema.names}
 
 
-def _training_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(data: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
+def _training_pairs(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of neighbouring words in the training texts of a block."""
     tokens = _tokens(row["tokens"])
-    chosen = np.repeat(np.array(row["training"], bool), row["lengths"])
+    chosen = np.repeat(row["training"].values.to_numpy(zero_copy_only=False), row["lengths"].values)
     return np.concatenate([[0], tokens[:-1]])[chosen], tokens[chosen]
 
 
@@ -166,31 +175,29 @@ class FirstClasses:
     def __init__(self, blocks: DataFrame, counts: DataFrame):
         top = sorted(most_frequent(counts.where(F.length("word") > 0), FIRST_WORDS),
                      key=lambda r: (-r["n"], r["word"]))
-        self.unit = {row["word"]: i for i, row in enumerate(top)}
-        self.unit[END] = end = len(top)
-        self.end = end
+        self.first = pa.array([row["word"] for row in top] + [END], pa.binary())
+        self.counts = [row["n"] for row in top]
+        self.end = end = len(top)
         units, unit_of = end + 1 + ENDINGS, self.unit_of
 
         def pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             total = np.zeros(units * units, np.int64)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    own = np.array([unit_of(w) for w in row["words"]], np.int64)
-                    before, after = _training_pairs(row)
-                    total += np.bincount(own[before] * units + own[after], minlength=units * units)
+            for row in _rows(batches):
+                own = unit_of(row["words"].values, row["endings"].as_py())
+                before, after = _training_pairs(row)
+                total += np.bincount(own[before] * units + own[after], minlength=units * units)
             return total
 
-        bigrams = summed_vectors(blocks.select("words", "tokens", "training", "lengths"),
+        bigrams = summed_vectors(blocks.select("words", "endings", "tokens", "training", "lengths"),
                                  units * units, pairs).reshape(units, units)
         self.class_of = exchange(bigrams, end, CLASSES)
         self.table = np.zeros((SIZE, SIZE))
         np.add.at(self.table, (self.class_of[:, None], self.class_of[None, :]), bigrams)
 
-    def unit_of(self, word: bytes) -> int:
-        return self.unit[word] if word in self.unit else self.end + 1 + ending(word)
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return self.class_of[[self.unit_of(w) for w in words]]
+    def unit_of(self, words: pa.Array, endings: bytes) -> np.ndarray:
+        """The number of each word if it is one of the first, else that of its ending."""
+        place = pc.index_in(words, value_set=self.first).fill_null(-1).to_numpy()
+        return np.where(place < 0, self.end + 1 + np.frombuffer(endings, np.uint8), place)
 
 
 def best_classes(word: np.ndarray, context: np.ndarray, n: np.ndarray, old: np.ndarray,
@@ -229,62 +236,69 @@ def best_classes(word: np.ndarray, context: np.ndarray, n: np.ndarray, old: np.n
 
 
 def classed_words(blocks: DataFrame, first: FirstClasses) -> DataFrame:
-    """``word``, ``class`` and count ``n`` of every word in the training texts."""
+    """``word``, ``class`` and count ``n`` of every word in the training texts.
+
+    The first words keep their classes, so what stands around them isn't collected.
+    """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = first.of(row["words"])
-                before, after = _training_pairs(row)
-                keys, n = np.unique(np.concatenate([
-                    before * (2 * SIZE) + own[after],
-                    after.astype(np.int64) * (2 * SIZE) + SIZE + own[before]]), return_counts=True)
-                word = keys // (2 * SIZE)
-                keys, n, word = keys[word > 0], n[word > 0], word[word > 0]
-                starts = np.flatnonzero(np.diff(word, prepend=0))
-                links = pa.ListArray.from_arrays(
-                    pa.array(np.append(starts, len(word)), pa.int32()),
-                    pa.array(n * (2 * SIZE) + keys % (2 * SIZE), pa.int64()))
-                words = pa.array([row["words"][i] for i in word[starts].tolist()], pa.binary())
-                for at in range(0, len(words), 20_000):
-                    yield pa.RecordBatch.from_arrays(
-                        [words[at:at + 20_000], links[at:at + 20_000]], ["word", "links"])
+        for row in _rows(batches):
+            units = first.unit_of(row["words"].values, row["endings"].as_py())
+            own, moves = first.class_of[units], units > first.end
+            before, after = _training_pairs(row)
+            left, right = moves[before], moves[after]
+            keys, n = np.unique(np.concatenate([
+                before[left] * (2 * SIZE) + own[after[left]],
+                after[right].astype(np.int64) * (2 * SIZE) + SIZE + own[before[right]]]), return_counts=True)
+            word = keys // (2 * SIZE)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            links = pa.ListArray.from_arrays(
+                pa.array(np.append(starts, len(word)), pa.int32()),
+                pa.array(n * (2 * SIZE) + keys % (2 * SIZE), pa.int64()))
+            words = row["words"].values.take(pa.array(word[starts]))
+            for at in range(0, len(words), 20_000):
+                yield pa.RecordBatch.from_arrays(
+                    [words[at:at + 20_000], links[at:at + 20_000]], ["word", "links"])
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def moved(words: list[bytes], links: list[pa.Array]) -> pa.RecordBatch:
+        def moved(rows: pa.Table) -> pa.RecordBatch:
             """Rows of the same word follow each other."""
-            new = np.array([i == 0 or w != words[i - 1] for i, w in enumerate(words)], bool)
-            names = [w for w, is_new in zip(words, new) if is_new]
-            sizes = np.concatenate([x.value_lengths().to_numpy() for x in links])
-            packed = np.concatenate([x.flatten().to_numpy() for x in links])
-            keys, at = np.unique(np.repeat(np.cumsum(new) - 1, sizes) * (2 * SIZE)
+            words, links = (rows.column(k).combine_chunks() for k in ("word", "links"))
+            new = np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
+            names = words.filter(pa.array(new))
+            packed = links.flatten().to_numpy()
+            keys, at = np.unique(np.repeat(np.cumsum(new) - 1, links.value_lengths()) * (2 * SIZE)
                                  + packed % (2 * SIZE), return_inverse=True)
             n = np.bincount(at, packed // (2 * SIZE)).astype(np.int64)
             word, context = keys // (2 * SIZE), keys % (2 * SIZE)
-            old = first.of(names)
-            placed = np.array([w in first.unit for w in names], bool)  # one by one, which is better
-            found = np.where(placed, old, best_classes(word, context, n, old, first.table))
+            old = first.class_of[first.unit_of(names, bytes(map(ending, names.to_pylist())))]
             count = np.bincount(word, n * (context < SIZE), len(names)).astype(np.int64)
             return pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.binary()), pa.array(found, pa.int32()), pa.array(count)],
-                ["word", "class", "n"])
+                [names, pa.array(best_classes(word, context, n, old, first.table), pa.int32()),
+                 pa.array(count)], ["word", "class", "n"])
 
-        words, links = [], []
+        rest = None
         for batch in batches:
-            words += batch.column(0).to_pylist()
-            links.append(batch.column(1))
-            cut = words.index(words[-1], max(0, len(words) - len(batch))) if words else 0
-            if cut > len(words) - len(batch):  # the last word may go on in the next batch
-                rest = len(batch) - (len(words) - cut)
-                yield moved(words[:cut], [*links[:-1], links[-1][:rest]])
-                words, links = words[cut:], [links[-1][rest:]]
-        if words:
-            yield moved(words, links)
-
-    return (blocks.select("words", "tokens", "training", "lengths")
-            .mapInArrow(contexts, "word binary, links array<long>")
-            .repartition("word").sortWithinPartitions("word")
-            .mapInArrow(move, "word binary, class int, n long"))
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            # The last word may go on in the next batch.
+            cut = pc.index(rows.column("word"), rows.column("word")[-1]).as_py()
+            if cut:
+                yield moved(rows[:cut])
+            rest = rows[cut:]
+        if rest is not None:
+            yield moved(rest)
+
+    others = (blocks.select("words", "endings", "tokens", "training", "lengths")
+              .mapInArrow(contexts, "word binary, links array<long>")
+              .repartition("word").sortWithinPartitions("word")
+              .mapInArrow(move, "word binary, class int, n long"))
+    placed = blocks.sparkSession.createDataFrame(
+        [(word, int(of), n) for word, of, n in zip(first.first.to_pylist()[:-1], first.class_of, first.counts)],
+        "word binary, class int, n long")
+    return others.union(placed)
 
 
 def class_model_scores(docs: DataFrame, in_training: Column, folder: str) -> DataFrame:
@@ -305,8 +319,8 @@ def class_model_scores(docs: DataFrame, in_training: Column, folder: str) -> Dat
     words = save(classed_words(blocks, FirstClasses(blocks, counts)), folder, "words")
     # An unseen word goes where most words with its ending are that were seen once.
     guess = np.arange(GUESSES) % ENDINGS + CLASSES + 1
-    form = (F.crc32(F.expr("substring(word, -3, 3)")) % GUESSES).alias("form")
-    for at, of in (words.where("n = 1").groupBy(form, "class").count().groupBy("form")
+    form = F.crc32(F.expr("substring(word, -3, 3)")) % GUESSES
+    for at, of in (words.where("n = 1").groupBy(form.alias("form"), "class").count().groupBy("form")
                    .agg(F.max(F.struct("count", "class"))["class"]).collect()):
         guess[at] = of
     # Within a class, all unseen words together count as one token.
@@ -317,39 +331,35 @@ def class_model_scores(docs: DataFrame, in_training: Column, folder: str) -> Dat
     inside = np.log10(np.maximum(inside, 1))
     norm = np.log10(tokens + vocabulary + 1)
 
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {c: batch.column(c)[i] for c in batch.schema.names}
-                names = row["words"].as_py()
-                found = row["found"].values
-                at = found.field("at").to_numpy()
-                of, n = np.full(len(names), -1), np.zeros(len(names), np.int64)
-                of[at], n[at] = found.field("class").to_numpy(), found.field("n").to_numpy()
-                for k in np.flatnonzero(of < 0).tolist():
-                    of[k] = guess[ending(names[k], GUESSES)]
-                within = np.log10(np.maximum(n, 1)) - inside[of]
-                of[0], n[0], within[0] = CLASSES, ends, 0
-                sequence = _tokens(row["tokens"].as_py())
-                lengths = row["lengths"].values.to_numpy()
-                starts = np.cumsum(lengths) - lengths
-                classes = of.astype(np.uint8)[sequence].tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [row["doc_ids"].values, row["training"].values, pa.array(lengths),
-                     pa.array(np.add.reduceat((n > 0).astype(np.int64)[sequence], starts)),
-                     pa.array(np.add.reduceat((np.log10(n + 1) - norm)[sequence], starts)),
-                     pa.array(np.add.reduceat(within[sequence], starts)),
-                     pa.array([classes[a:a + k] for a, k in zip(starts.tolist(), lengths.tolist())],
-                              pa.binary())],
-                    ["doc_id", "training", "n_tokens", "n_known", "base_score", "within", "classes"])
-
-    known = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(words, "word")
-             .groupBy("block").agg(F.collect_list(F.struct("at", "class", "n")).alias("found")))
-    none = F.array().cast("array<struct<at:int,class:int,n:bigint>>")
-    coded = save(blocks.drop("n").join(known, "block", "left")
-                 .withColumn("found", F.coalesce("found", none))
-                 .mapInArrow(sequences, "doc_id long, training boolean, n_tokens long, n_known long, "
-                                        "base_score double, within double, classes binary"),
+    def sequences(block: pa.Table, found: pa.Table) -> pa.Table:
+        """The texts of one block, given the class and count of each of its words."""
+        row = {name: block.column(name)[0] for name in block.column_names}
+        at = found.column("at").to_numpy()
+        of, n = np.empty(len(at), np.int64), np.empty(len(at), np.int64)
+        of[at], n[at] = found.column("class").to_numpy(), found.column("n").to_numpy()
+        of = np.where(n > 0, of, guess[of])
+        within = np.log10(np.maximum(n, 1)) - inside[of]
+        of[0], n[0], within[0] = CLASSES, ends, 0
+        sequence = _tokens(row["tokens"])
+        lengths = row["lengths"].values.to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        classes = of.astype(np.uint8)[sequence].tobytes()
+        return pa.table({
+            "doc_id": row["doc_ids"].values, "training": row["training"].values, "n_tokens": lengths,
+            "n_known": np.add.reduceat((n > 0).astype(np.int64)[sequence], starts),
+            "base_score": np.add.reduceat((np.log10(n + 1) - norm)[sequence], starts),
+            "within": np.add.reduceat(within[sequence], starts),
+            "classes": pa.array([classes[a:a + k] for a, k in zip(starts.tolist(), lengths.tolist())],
+                                pa.binary())})
+
+    # A word that isn't in the training texts has count 0 and the number of its ending.
+    found = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(words, "word", "left")
+             .select(F.col("block").alias("of_block"), "at", F.coalesce("class", form.cast("int")).alias("class"),
+                     F.coalesce("n", F.lit(0)).alias("n")))
+    coded = save(blocks.select("block", "tokens", "doc_ids", "training", "lengths").groupBy("block")
+                 .cogroup(found.groupBy("of_block"))
+                 .applyInArrow(sequences, "doc_id long, training boolean, n_tokens long, n_known long, "
+                                          "base_score double, within double, classes binary"),
                  folder, "coded")
 
     def steps(column: pa.Array) -> np.ndarray:
