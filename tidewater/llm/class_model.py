@@ -197,7 +197,7 @@ class FirstClasses:
     def unit_of(self, words: pa.Array, endings: bytes) -> np.ndarray:
         """The number of each word if it is one of the first, else that of its ending."""
         place = pc.index_in(words, value_set=self.first).fill_null(-1).to_numpy()
-        return np.where(place < 0, self.end + 1 + np.frombuffer(endings, np.uint8), place)
+        return np.where(place < 0, np.frombuffer(endings, np.uint8).astype(np.int64) + self.end + 1, place)
 
 
 def best_classes(word: np.ndarray, context: np.ndarray, n: np.ndarray, old: np.ndarray,
