@@ -252,9 +252,9 @@ def classed_words(blocks: DataFrame, first: FirstClasses) -> DataFrame:
                 after[right].astype(np.int64) * (2 * SIZE) + SIZE + own[before[right]]]), return_counts=True)
             word = keys // (2 * SIZE)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
-            links = pa.ListArray.from_arrays(
-                pa.array(np.append(starts, len(word)), pa.int32()),
-                pa.array(n * (2 * SIZE) + keys % (2 * SIZE), pa.int64()))
+            packed = (n * (2 * SIZE) + keys % (2 * SIZE)).astype(np.int32)  # a block is short enough
+            ends = np.append(starts, len(word)).astype(np.int32) * 4
+            links = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
             words = row["words"].values.take(pa.array(word[starts]))
             for at in range(0, len(words), 20_000):
                 yield pa.RecordBatch.from_arrays(
@@ -266,8 +266,8 @@ def classed_words(blocks: DataFrame, first: FirstClasses) -> DataFrame:
             words, links = (rows.column(k).combine_chunks() for k in ("word", "links"))
             new = np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
             names = words.filter(pa.array(new))
-            packed = links.flatten().to_numpy()
-            keys, at = np.unique(np.repeat(np.cumsum(new) - 1, links.value_lengths()) * (2 * SIZE)
+            packed = np.frombuffer(b"".join(links.to_pylist()), np.int32)
+            keys, at = np.unique(np.repeat(np.cumsum(new) - 1, pc.binary_length(links).to_numpy() // 4) * (2 * SIZE)
                                  + packed % (2 * SIZE), return_inverse=True)
             n = np.bincount(at, packed // (2 * SIZE)).astype(np.int64)
             word, context = keys // (2 * SIZE), keys % (2 * SIZE)
@@ -292,7 +292,7 @@ def classed_words(blocks: DataFrame, first: FirstClasses) -> DataFrame:
             yield moved(rest)
 
     others = (blocks.select("words", "endings", "tokens", "training", "lengths")
-              .mapInArrow(contexts, "word binary, links array<long>")
+              .mapInArrow(contexts, "word binary, links binary")
               .repartition("word").sortWithinPartitions("word")
               .mapInArrow(move, "word binary, class int, n long"))
     placed = blocks.sparkSession.createDataFrame(
@@ -335,8 +335,9 @@ def class_model_scores(docs: DataFrame, in_training: Column, folder: str) -> Dat
         """The texts of one block, given the class and count of each of its words."""
         row = {name: block.column(name)[0] for name in block.column_names}
         at = found.column("at").to_numpy()
-        of, n = np.empty(len(at), np.int64), np.empty(len(at), np.int64)
-        of[at], n[at] = found.column("class").to_numpy(), found.column("n").to_numpy()
+        known = np.empty(len(at), np.int64)
+        known[at] = found.column("known").to_numpy()
+        n, of = np.divmod(known, GUESSES)
         of = np.where(n > 0, of, guess[of])
         within = np.log10(np.maximum(n, 1)) - inside[of]
         of[0], n[0], within[0] = CLASSES, ends, 0
@@ -352,10 +353,10 @@ def class_model_scores(docs: DataFrame, in_training: Column, folder: str) -> Dat
             "classes": pa.array([classes[a:a + k] for a, k in zip(starts.tolist(), lengths.tolist())],
                                 pa.binary())})
 
-    # A word that isn't in the training texts has count 0 and the number of its ending.
+    # Count and class as one number; a word that isn't in the training texts has count 0 and its ending.
+    known = F.coalesce(F.col("n") * GUESSES + F.col("class"), form)
     found = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(words, "word", "left")
-             .select(F.col("block").alias("of_block"), "at", F.coalesce("class", form.cast("int")).alias("class"),
-                     F.coalesce("n", F.lit(0)).alias("n")))
+             .select(F.col("block").alias("of_block"), "at", known.alias("known")))
     coded = save(blocks.select("block", "tokens", "doc_ids", "training", "lengths").groupBy("block")
                  .cogroup(found.groupBy("of_block"))
                  .applyInArrow(sequences, "doc_id long, training boolean, n_tokens long, n_known long, "
