@@ -18,6 +18,7 @@ TABLES = [
     "tracks", "listeners", "plays", "assessments", "vle_sites", "student_info",
     "student_registration", "student_assessment", "trip_users", "trips", "venue_visits",
     "raw_pages", "customer", "orders", "lineitem", "documents", "passengers", "student_vle",
+    "prices", "bank",
 ]
 
 

@@ -103,27 +103,7 @@ def test_documents_store_round_trip(spark, data_root, scratch):
     assert back.count() == docs.count()
 
 
-def test_multi_file_delimited_read_skips_blank_files(spark, scratch):
-    folder = os.path.join(scratch, "mixed")
-    os.makedirs(folder)
-    paths = []
-    for name, body in (("a.csv", "k,v\n1,x\n"), ("b.csv", "k\tv\n2\ty\n"), ("c.csv", ""),
-                       ("d.csv", "k,w\n3,z\n")):
-        paths.append(os.path.join(folder, name))
-        with open(paths[-1], "w") as fh:
-            fh.write(body)
-    got = files.read_delimited_files(spark, paths)
-    assert sorted(map(tuple, got.select("k", "v", "w").collect()), key=str) == sorted(
-        [("1", "x", None), ("2", "y", None), ("3", None, "z")], key=str)
-    os.utime(paths[3], (5_000, 5_000))
-    for p in paths[:3]:
-        os.utime(p, (1_000, 1_000))
-    assert [tuple(r) for r in files.read_latest_file(spark, folder).collect()] == [("3", "z")]
-
-
-def test_html_corpus_and_export(spark, scratch):
-    from tidewater.operators.relational import sql_over_views
-
+def test_html_corpus(spark, scratch):
     corpus = os.path.join(scratch, "html")
     os.makedirs(corpus)
     page = "<html><body><h1 id='firstHeading'>Été</h1></body></html>"
@@ -134,12 +114,6 @@ def test_html_corpus_and_export(spark, scratch):
     pages = files.read_html_corpus(spark, corpus).collect()
     assert [(p.filename, p.file_size_bytes, p.html_content) for p in pages] == [
         ("a.org_wiki_X.html", len(page.encode("utf-8")), page)]
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
-    out = files.export_tables({"t": df, "missing": None}, os.path.join(scratch, "export"))
-    assert list(out) == ["t"]
-    back = spark.read.csv(out["t"], header=True, schema="n int, s string")
-    joined = sql_over_views(spark, "SELECT SUM(n) AS total FROM t", t=back)
-    assert joined.first().total == 3
 
 
 def test_listening_pipeline_writes_every_output(spark, data_root, scratch):

@@ -24,6 +24,13 @@ def _move_half(src, dst):
     return names[: len(names) // 2], names[len(names) // 2:]
 
 
+def _deliver_late(paths, inbox):
+    """The files arrive now but are dated a month before those already read."""
+    for i, p in enumerate(paths):
+        os.utime(p, (1_600_000_000 - 30 * 86_400 + i,) * 2)
+        os.link(p, os.path.join(inbox, os.path.basename(p)))
+
+
 def test_stream_links_and_first_seen_restart(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     pages = read_table(spark, base, "raw_pages")
@@ -37,8 +44,7 @@ def test_stream_links_and_first_seen_restart(spark, data_root, scratch):
     seen_out, seen_ck = os.path.join(scratch, "seen"), os.path.join(scratch, "seen_ck")
     slinks.stream_links(spark, inbox, out, ck)
     slinks.stream_first_seen(spark, inbox, seen_out, seen_ck)
-    for p in second_half:
-        os.link(p, os.path.join(inbox, os.path.basename(p)))
+    _deliver_late(second_half, inbox)
     got = slinks.stream_links(spark, inbox, out, ck)
     seen = slinks.stream_first_seen(spark, inbox, seen_out, seen_ck)
     batch = web.scoped_links(pages)
@@ -58,8 +64,7 @@ def test_stream_genre_kpi_restart_equals_batch(spark, data_root, scratch):
         os.link(p, os.path.join(inbox, os.path.basename(p)))
     st, ck = os.path.join(scratch, "store"), os.path.join(scratch, "ck")
     skpi.stream_genre_kpi(spark, inbox, tracks, st, ck, files_per_trigger=1)
-    for p in second_half:
-        os.link(p, os.path.join(inbox, os.path.basename(p)))
+    _deliver_late(second_half, inbox)
     got = skpi.stream_genre_kpi(spark, inbox, tracks, st, ck, files_per_trigger=1)
     expected = kpi.genre_daily_kpi(plays, tracks)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
@@ -109,3 +114,6 @@ def test_stream_kpi_files_restart_processes_each_file_once(spark, scratch):
     assert got == {"rock": (7, "f2"), "pop": (5, "f1")}
     third = skpi.stream_kpi_files(spark, src, st, ck, files_per_trigger=1)
     assert sorted(map(tuple, third.collect())) == sorted(map(tuple, second.collect()))
+    deliver([("rock", "2024-01-01", 3.0, 9, 0.0, "f0"), ("folk", "2024-01-01", 3.0, 3, 0.0, "f0")], "f0", -30 * 86_400)
+    late = skpi.stream_kpi_files(spark, src, st, ck, files_per_trigger=1)
+    assert {r.track_genre: r.stream_count for r in late.collect()} == {"rock": 7, "pop": 5, "folk": 3}

@@ -256,7 +256,3 @@ def terms_facet(df: DataFrame, field: str, size: int = 10, name: str = "doc_coun
     """The ``size`` most frequent values of a field, by count then value."""
     return (df.groupBy(field).agg(F.count(F.lit(1)).alias(name))
             .orderBy(F.col(name).desc(), F.col(field).asc_nulls_last()).limit(size))
-
-
-def share_of(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.agg(ratio(F.count_if(predicate), F.count(F.lit(1))).alias("share"))

@@ -1,5 +1,4 @@
-"""Small generic operators: stacking, set operations, literal tables, SQL over named views,
-parsing helpers, key-value items and per-file row ids."""
+"""Small generic operators: SQL in named steps, parsing helpers and per-file row ids."""
 
 from __future__ import annotations
 
@@ -9,34 +8,6 @@ from pyspark.sql import functions as F
 from tidewater.operators.ordering import ordered_position
 
 
-def table_from_rows(spark: SparkSession, rows: list, schema) -> DataFrame:
-    """Literal rows with a declared (or DDL string) schema."""
-    return spark.createDataFrame(rows, schema)
-
-
-def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Register each frame as a temporary view under its keyword name and run ``sql``."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Positional union that keeps repeats."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.union(f)
-    return out
-
-
-def concat_by_name(*frames: DataFrame) -> DataFrame:
-    """Union by column name; a column missing from a frame is null there."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows present in both frames."""
     return a.intersect(b)
@@ -47,25 +18,16 @@ def distinct_map_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.explode(F.map_values(column)).alias("value")).distinct()
 
 
-def unseen(candidates: DataFrame, seen: DataFrame, column: str) -> DataFrame:
-    """Distinct candidate values not present in ``seen`` (exact string comparison)."""
-    return (candidates.select(column).distinct()
-            .join(seen.select(column), column, "left_anti"))
-
-
-def drop_missing(df: DataFrame, subset: list[str]) -> DataFrame:
-    return df.dropna(subset=subset)
-
+def sql_steps(spark: SparkSession, steps: dict[str, str], **tables: DataFrame) -> DataFrame:
+    """The rows of the last of several named SQL steps.
 
-def sort_limit(df: DataFrame, order: list, n: int) -> DataFrame:
-    """A multi-key sort with a preview limit (planned as a distributed top-n)."""
-    return df.orderBy(*order).limit(n)
-
-
-def parse_timestamp(c: str | Column, fmt: str | None = None) -> Column:
-    """Text to timestamp without zone; bad input gives null."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(x, F.lit(fmt)) if fmt else F.try_to_timestamp(x)
+    A step may read the given ``tables`` and earlier steps by name.  The names exist only within this
+    one query: nothing is registered in the session, so runs at the same time can use the same names.
+    """
+    frames = {f"frame_{i}": df for i, df in enumerate(tables.values())}
+    named = [f"`{name}` AS (SELECT * FROM {{{frame}}})" for name, frame in zip(tables, frames)]
+    named += [f"`{name}` AS ({sql.replace('{', '{{').replace('}', '}}')})" for name, sql in steps.items()]
+    return spark.sql(f"WITH {', '.join(named)} SELECT * FROM `{list(steps)[-1]}`", **frames)
 
 
 def parse_year_month(year: str, month: str) -> Column:
@@ -89,17 +51,19 @@ def to_items(df: DataFrame, key: str = "id") -> DataFrame:
 
 
 def assign_row_ids(df: DataFrame, file_column: str, order: list, name: str = "id",
-                   bucket: Column | None = None) -> DataFrame:
+                   bucket: Column | None = None, stem: Column | None = None) -> DataFrame:
     """When there is no ``id``: the file name up to its first dot, '_', and the row's
     zero-based position within its file by ``order`` (``kpi.v1.csv`` rows get ``kpi_0``...).
 
-    ``bucket``, a column that never decreases along ``order`` (such as a date), lets a large
-    file be numbered by many tasks; without it each file is numbered by one window.
+    Files with the same ``stem``, the name up to the dot unless given, are numbered as one, so no
+    two rows share an id.  ``bucket``, a column that never decreases along ``order`` (such as a
+    date), lets a large file be numbered by many tasks; without it each file is numbered by one window.
     """
     if name in df.columns:
         return df
-    stem = F.substring_index(F.element_at(F.split(F.col(file_column), "/"), -1), ".", 1)
-    positioned = ordered_position(df, bucket if bucket is not None else F.lit(0), order,
-                                  name="__pos", partition=[file_column])
+    if stem is None:
+        stem = F.substring_index(F.element_at(F.split(F.col(file_column), "/"), -1), ".", 1)
+    positioned = ordered_position(df.withColumn("__stem", stem), bucket if bucket is not None else F.lit(0),
+                                  order, name="__pos", partition=["__stem"])
     return positioned.withColumn(
-        name, F.concat(stem, F.lit("_"), (F.col("__pos") - 1).cast("string"))).drop("__pos")
+        name, F.concat("__stem", F.lit("_"), (F.col("__pos") - 1).cast("string"))).drop("__pos", "__stem")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ratio
 from tidewater.operators.ordering import position_by_key, running_sum_by_key
+from tidewater.operators.relational import sql_steps
 from tidewater.sources.tables import read_table
 
 CANCELLED = ["cancelled_by_client", "cancelled_by_driver"]
@@ -187,8 +188,26 @@ def sort_numeric_strings(values: DataFrame, column: str = "value") -> DataFrame:
             .select("value", F.col("rank").cast("long").alias("rank")))
 
 
+#: The customers with one of the three highest balances of their market segment.  Distinct balances are
+#: ranked before customers are joined to them, so no task holds a whole segment.
+TOP_SEGMENT_BALANCES = {
+    "balances": """SELECT DISTINCT c_mktsegment, c_acctbal FROM customer
+                   WHERE c_mktsegment IS NOT NULL AND c_acctbal IS NOT NULL""",
+    "ranked": """SELECT *, ROW_NUMBER() OVER (PARTITION BY c_mktsegment ORDER BY c_acctbal DESC) AS rank
+                 FROM balances""",
+    "highest": "SELECT * FROM ranked WHERE rank <= 3",
+    "holders": """SELECT c_mktsegment, rank, c_custkey, c_acctbal
+                  FROM customer JOIN highest USING (c_mktsegment, c_acctbal)""",
+}
+
+
 # ---------------------------------------------------------------- jobs on a table folder
 
+def top_segment_balances_job(spark: SparkSession, base: str) -> DataFrame:
+    return sql_steps(spark, TOP_SEGMENT_BALANCES, customer=read_table(spark, base, "customer"))
+
+
+
 def island_ids_job(spark: SparkSession, base: str) -> DataFrame:
     return island_ids(read_table(spark, base, "venue_visits")).select("id", "people", "island")
 
@@ -288,3 +307,10 @@ SELECT spine.m AS month_end, year(spine.m)::INTEGER AS year, month(spine.m)::INT
          AS open_quantity
 FROM spine
 """
+
+TOP_SEGMENT_BALANCES_SQL = """
+SELECT c_mktsegment, rank, c_custkey, c_acctbal FROM (
+  SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY c_mktsegment ORDER BY c_acctbal DESC) AS INTEGER) AS rank
+  FROM customer WHERE c_mktsegment IS NOT NULL AND c_acctbal IS NOT NULL) t
+WHERE rank <= 3
+"""

@@ -18,6 +18,7 @@ from tidewater.operators.ordering import top_k
 from tidewater.operators.profiling import field_average, terms_facet
 from tidewater.operators.search import match_text
 from tidewater.plans.listening import TRACK_COLUMNS
+from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
 # Mood thresholds on energy: above HAPPY is happy, below SAD is sad, anything else neutral.
@@ -42,17 +43,26 @@ def store_documents(spark: SparkSession, docs: DataFrame, path: str) -> None:
     """Create the document store with the declared field types if absent, then append.
 
     The field types are kept beside the documents (``mapping``), written only when the store
-    is created."""
+    is created.  Documents with other fields or types than the store's are an error, and none
+    of them is stored."""
     mapping = spark.createDataFrame([(docs.schema.json(),)], "mapping string")
     mapping.write.mode("ignore").json(os.path.join(path, "mapping"))
+    stored = {f.name: f.dataType for f in _declared(spark, path)}
+    given = {f.name: f.dataType for f in docs.schema}
+    if given != stored:
+        wrong = sorted(k for k in given.keys() | stored.keys() if given.get(k) != stored.get(k))
+        raise ValueError(f"fields that differ from the store's: {', '.join(wrong)}")
     docs.write.mode("append").json(os.path.join(path, "documents"))
 
 
+def _declared(spark: SparkSession, path: str) -> T.StructType:
+    text = spark.read.json(os.path.join(path, "mapping")).first()["mapping"]
+    return T.StructType.fromJson(json.loads(text))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents, read with the store's declared field types."""
-    text = spark.read.json(os.path.join(path, "mapping")).first()["mapping"]
-    schema = T.StructType.fromJson(json.loads(text))
-    return spark.read.schema(schema).json(os.path.join(path, "documents"))
+    return spark.read.schema(_declared(spark, path)).json(os.path.join(path, "documents"))
 
 
 def mood_facet(docs: DataFrame, size: int = 10) -> DataFrame:
@@ -90,7 +100,10 @@ def _docs(spark, base):
 
 
 def index_songs_job(spark: SparkSession, base: str) -> DataFrame:
-    return _docs(spark, base)
+    """Stores the documents of the whole catalogue and returns what the store then holds."""
+    path = work_dir(spark, "songs")
+    store_documents(spark, _docs(spark, base), path)
+    return read_documents(spark, path)
 
 
 def mood_facet_job(spark, base):

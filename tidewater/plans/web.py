@@ -17,6 +17,7 @@ from tidewater.functions.html import parse_pages
 from tidewater.operators.ordering import ordered_position
 from tidewater.session import spread, work_dir
 from tidewater.sources import store
+from tidewater.sources.files import read_html_corpus
 from tidewater.sources.tables import read_table
 
 HOST_SUFFIX = "example.org"
@@ -239,6 +240,24 @@ def load_pages(spark: SparkSession, metadata: DataFrame, root: str) -> dict[str,
             "page_categories": store.read_store(spark, bridge_root)}
 
 
+def stored_pages(files: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Pages of stored HTML files, one folder per fetch named by its page id.
+
+    ``files`` are read by ``read_html_corpus``.  ``fetches`` is the crawler's log with ``page_id``, ``url`` and
+    ``created_at``, as a file's name doesn't give its address back and file systems cut times short.  Files
+    without a log entry have no address and are left out.
+    """
+    page_id = F.element_at(F.split("path", "/"), -2).try_cast("bigint")
+    return files.select(page_id.alias("page_id"), "html_content", "file_size_bytes").join(
+        fetches.select("page_id", "url", "created_at"), "page_id")
+
+
+def load_stored_pages(spark: SparkSession, folder: str, fetches: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Loads the HTML files below ``folder`` into the tables at ``root``; pages loaded before are skipped."""
+    pages = stored_pages(read_html_corpus(spark, folder), fetches)
+    return load_pages(spark, page_metadata(pages), root)
+
+
 # ---------------------------------------------------------------- jobs on a table folder
 
 def _pages(spark, base):
@@ -284,10 +303,6 @@ def _loaded(spark, base):
     return tables
 
 
-def load_new_pages_job(spark, base):
-    return _loaded(spark, base)["pages"].select(*PAGE_COLUMNS)
-
-
 def category_dimension_job(spark, base):
     return _loaded(spark, base)["categories"].select("category_id", "category_name")
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import round_ratio_half_up
 from tidewater.sources import store
 from tidewater.sources.tables import PLAYS
-from tidewater.streaming.links import run_to_end, use_rocksdb_state
+from tidewater.sources.files import CSV_OPTIONS
+from tidewater.streaming.links import ANY_AGE, run_to_end, use_rocksdb_state
 
 KPI_KEY = ["track_genre", "listen_date"]
 KPI_FILE_SCHEMA = ("track_genre string, listen_date date, avg_duration_ms double, "
@@ -30,7 +31,7 @@ def play_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 5
                 ) -> DataFrame:
     """Plays arriving as Parquet files (any folder layout below ``source_dir``)."""
     return (spark.readStream.schema(PLAYS).option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(source_dir))
+            .option("maxFileAge", ANY_AGE).option("recursiveFileLookup", "true").parquet(source_dir))
 
 
 def running_genre_totals(plays: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -71,7 +72,8 @@ def stream_genre_kpi(spark: SparkSession, plays_dir: str, tracks: DataFrame, sto
 def kpi_file_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 100
                     ) -> DataFrame:
     """KPI CSV files, one folder ``source_file=<delivery>`` per delivered play file."""
-    return (spark.readStream.schema(KPI_FILE_SCHEMA).option("header", True)
+    return (spark.readStream.schema(KPI_FILE_SCHEMA).options(**CSV_OPTIONS)
+            .option("maxFileAge", ANY_AGE)
             .option("maxFilesPerTrigger", files_per_trigger).csv(source_dir)
             .withColumn("arrival", F.struct(F.col("_metadata.file_modification_time")
                                             .alias("t"), F.col("source_file").alias("f"))))

@@ -21,6 +21,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewater.plans.web import scoped_links
 from tidewater.sources.tables import RAW_PAGES
 
+#: Files count as new however much older they are than those already read; by default, Spark skips new
+#: files that are dated over a week before the newest one it has seen.
+ANY_AGE = "36500d"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -31,7 +34,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def page_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Pages arriving as Parquet files, oldest file first."""
-    return (spark.readStream.schema(RAW_PAGES)
+    return (spark.readStream.schema(RAW_PAGES).option("maxFileAge", ANY_AGE)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
 
 
