@@ -372,6 +372,31 @@ def test_language_of_held_out_documents(docs, none):
     assert model.languages[int(np.argmax(unseen))] == "de"
 
 
+def test_language_model_counts_every_word(spark):
+    """Log frequencies of words and n-grams counted one by one, also where all are equally frequent."""
+    texts = [("one two three", "en"), ("Two, eins 2 zwei", "de"), ("drei", "de")]
+    model = language.train(spark.createDataFrame(
+        [(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, lang string").repartition(2))
+    words = {lang: Counter(w for t, k in texts if k == lang for w in map(language.letters, t.split()) if w)
+             for lang in ("de", "en")}
+
+    def frequencies(entry, counts):
+        kinds = len({e for c in counts.values() for e in c})
+        return [np.log((c[entry] + 0.1) / (sum(c.values()) + 0.1 * kinds)) for c in counts.values()]
+
+    for word in {w for c in words.values() for w in c}:
+        assert np.allclose(model.score(word), frequencies(word, words), atol=1e-5)
+    five = {lang: Counter() for lang in words}
+    for lang, counts in words.items():
+        for word, n in counts.items():
+            for gram in language.grams(word, 5):
+                five[lang][gram] += n
+    # Of the groups of five letters in "threes", the model knows "<thre" and "three".
+    expected = np.mean([frequencies(g, five) for g in ("<thre", "three")], axis=0)
+    assert np.allclose(model.score("threes"), expected, atol=1e-5)
+    assert model.score("42") is None
+
+
 @needs_vocabulary
 def test_training_order_round_trip(docs, rows, scratch):
     docs.write.parquet(f"{scratch}/docs")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.language import held_out
-from tidewater.llm.texts import most_frequent, read_table, save, summed_vectors, utf8
+from tidewater.llm.texts import read_table, save, summed_vectors, utf8
 from tidewater.session import work_dir
 
 #: Words that start the clustering, the classes they go to, and the first classes of other words.
@@ -173,8 +173,7 @@ class FirstClasses:
     """The classes that words have before all of them move, and the class bigrams by these."""
 
     def __init__(self, blocks: DataFrame, counts: DataFrame):
-        top = sorted(most_frequent(counts.where(F.length("word") > 0), FIRST_WORDS),
-                     key=lambda r: (-r["n"], r["word"]))
+        top = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(FIRST_WORDS).collect()
         self.first = pa.array([row["word"] for row in top] + [END], pa.binary())
         self.counts = [row["n"] for row in top]
         self.end = end = len(top)

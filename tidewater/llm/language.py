@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import WordTable, most_frequent, read_table
+from tidewater.llm.texts import WordTable, read_table
 
 #: Labelled documents that the model is fitted to, at most; the ones with the smallest id hashes.
-SAMPLE_DOCUMENTS = 20_000
-#: Words that the model keeps, the most frequent ones of the sample.
-MODEL_WORDS = 100_000
+#: Every word of theirs counts, so this also bounds the model.
+SAMPLE_DOCUMENTS = 5_000
 LONGEST = 5
 LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -39,48 +38,37 @@ def grams(word: str, n: int) -> list[str]:
     return [word[i:i + n] for i in range(len(word) - n + 1)]
 
 
-@dataclass
-class Frequencies:
-    """Log frequencies per language of words or n-grams: a row of ``table`` for each."""
-
-    row: dict[str, int]
-    table: np.ndarray
-
-
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words, and of n-grams by their length."""
+    """Log frequencies per language of n-grams by their length, and of words as length 0.
+
+    Each length has the rows of its entries and a table with a column per language.
+    """
 
     languages: list[str]
-    words: Frequencies
-    grams: dict[int, Frequencies]
+    known: dict[int, tuple[dict[str, int], np.ndarray]]
 
     def score(self, word: str) -> np.ndarray | None:
         """Log frequencies of one word; None if it has no letter."""
         word = letters(word)
         if not word:
             return None
-        if word in self.words.row:
-            return self.words.table[self.words.row[word]]
+        row, table = self.known[0]
+        if word in row:
+            return table[row[word]]
         for n in range(LONGEST, 0, -1):
-            row = self.grams[n].row
-            known = [row[g] for g in grams(word, n) if g in row]
-            if known:
-                return self.grams[n].table[known].mean(0)
+            row, table = self.known[n]
+            found = [row[g] for g in grams(word, n) if g in row]
+            if found:
+                return table[found].mean(0)
         return np.zeros(len(self.languages))
 
 
-def _log_frequencies(counts: dict[str, np.ndarray], languages: int) -> Frequencies:
-    table = np.array(list(counts.values())).reshape(len(counts), languages)
-    return Frequencies({k: i for i, k in enumerate(counts)},
-                       np.log((table + 0.1) / (table.sum(0) + 0.1 * len(counts))))
-
-
 def train(labelled: DataFrame) -> LanguageModel:
     """A model of the languages in ``labelled`` (``doc_id``, ``text`` and ``lang``, none null).
 
-    Spark counts the words of up to ``SAMPLE_DOCUMENTS`` whole documents.  The driver gets up to
-    ``MODEL_WORDS`` of the most frequent ones and derives the n-grams from them.
+    Spark counts the words of up to ``SAMPLE_DOCUMENTS`` whole documents and the n-grams of these words;
+    only the sums reach the driver.
     """
     order = F.xxhash64(F.lit("sample"), "doc_id")
     last = (labelled.select(order.alias("h")).orderBy("h").limit(SAMPLE_DOCUMENTS)
@@ -89,29 +77,37 @@ def train(labelled: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = defaultdict(Counter)
+            words = defaultdict(Counter)
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                totals[lang].update(text.split())
-            rows = [(lang, word, n) for lang, words in totals.items() for word, n in words.items()]
-            yield pa.RecordBatch.from_pylist(
-                [{"lang": a, "word": w, "n": n} for a, b, n in rows if (w := letters(b))],
-                pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
-
-    found = most_frequent(
-        sample.mapInArrow(count, "lang string, word string, n long")
-        .groupBy("lang", "word").agg(F.sum("n").alias("n")), MODEL_WORDS)
-    languages = sorted({row["lang"] for row in found})
-    size = len(languages)
-    words = defaultdict(lambda: np.zeros(size))
-    parts = {n: defaultdict(lambda: np.zeros(size)) for n in range(1, LONGEST + 1)}
-    for row in found:
-        at = languages.index(row["lang"])
-        words[row["word"]][at] += row["n"]
-        for n, counts in parts.items():
-            for gram in grams(row["word"], n):
-                counts[gram][at] += row["n"]
-    return LanguageModel(languages, _log_frequencies(words, size),
-                         {n: _log_frequencies(c, size) for n, c in parts.items()})
+                words[lang].update(text.split())
+            for lang, found in words.items():
+                totals = defaultdict(Counter)
+                for raw, times in found.items():
+                    if word := letters(raw):
+                        totals[0][word] += times
+                for word, times in totals[0].items():
+                    for n in range(1, LONGEST + 1):
+                        part = totals[n]
+                        for gram in grams(word, n):
+                            part[gram] += times
+                for n, part in totals.items():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(part), pa.string()), pa.array([n] * len(part), pa.int32()),
+                         pa.array(list(part), pa.string()), pa.array(list(part.values()), pa.int64())],
+                        ["lang", "length", "entry", "n"])
+
+    found = (sample.mapInArrow(count, "lang string, length int, entry string, n long")
+             .groupBy("lang", "length", "entry").agg(F.sum("n").alias("n")).toArrow())
+    languages = sorted(found.column("lang").unique().to_pylist())
+    rows = {n: {} for n in range(LONGEST + 1)}
+    place = {lang: k for k, lang in enumerate(languages)}
+    cells = [(n, rows[n].setdefault(entry, len(rows[n])), place[lang]) for lang, n, entry in
+             zip(*(found.column(c).to_pylist() for c in ("lang", "length", "entry")))]
+    counts = {n: np.zeros((len(row), len(languages))) for n, row in rows.items()}
+    for (n, row, lang), times in zip(cells, found.column("n").to_pylist()):
+        counts[n][row, lang] = times
+    return LanguageModel(languages, {
+        n: (rows[n], np.log((c + 0.1) / (c.sum(0) + 0.1 * len(c))).astype(np.float32)) for n, c in counts.items()})
 
 
 def predict(text: Column | str, model: LanguageModel) -> Column:
@@ -119,9 +115,12 @@ def predict(text: Column | str, model: LanguageModel) -> Column:
 
     The score, from 0 to 1, is the probability of the language given the text's average word.
     Null texts and texts without a letter are ``und`` with score 0.  Of languages with equal
-    totals, the first by name is taken.
+    Null texts and texts without a letter are ``und`` with score 0.  Of languages with equal
+    totals, the first by name is taken.  Repeated rows get equal results; in training, each counts.
     """
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+    # Sent once to each worker, not with every task.
+    shared = SparkSession.active().sparkContext.broadcast((model.languages, model.known))
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -130,6 +129,7 @@ def predict(text: Column | str, model: LanguageModel) -> Column:
             score = model.score(word)
             return [0.0] * (size + 1) if score is None else [*score.tolist(), 1.0]
 
+        model = LanguageModel(*shared.value)
         size = len(model.languages)
         table = WordTable(place, size + 1)
         for texts in batches:

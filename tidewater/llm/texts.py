@@ -97,19 +97,3 @@ class WordTable(dict):
             self.clear()
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return self.table[at]
-
-
-def most_frequent(counts: DataFrame, most: int) -> list[dict]:
-    """Up to ``most`` rows of ``counts`` with the largest ``n``, in no order.
-
-    Counts are first tallied in ranges an eighth of a doubling wide; only whole ranges are taken,
-    so no task or driver sorts all rows.
-    """
-    size = F.floor(F.log2("n") * 8).cast("int")
-    taken, least = 0, None
-    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
-        taken += row["count"]
-        if taken > most:
-            break
-        least = row["size"]
-    return [] if least is None else counts.where(size >= least).toArrow().to_pylist()
