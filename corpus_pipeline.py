@@ -3,6 +3,9 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables.  Its result is written as Parquet and read again for the next stage, so a lost
 executor costs at most the stage that was running.
+
+Null, empty and very short texts fail the quality rules.  Repeated rows are copies, of which one stays.
+Documents without an id or a language label are treated like others.  Without documents there are no pieces.
 """
 
 from __future__ import annotations
