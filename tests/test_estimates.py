@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordering import position_by_key, running_sum_by_key
+from tidewater.operators import search
+from tidewater.operators.ordering import position_by_key, range_buckets, running_sum_by_key
 from tidewater.plans import catalogue, classifier, listening
 from tidewater.sources.tables import read_table
 
@@ -106,3 +107,27 @@ def test_exact_quantiles_match_python(spark):
         assert got[g].n == len(vs)
         for i, p in enumerate(probs):
             assert math.isclose(got[g][f"q{i}"], interpolate(vs, p), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_crowded_keys_are_spread_over_buckets(spark):
+    """99% of the keys lie in a hundredth of their range, a twentieth are one key, and some are null."""
+    keys = [i / 50 for i in range(9_400)] + [77.0] * 500 + [200.0 * i for i in range(1, 101)]
+    df = spark.createDataFrame([(k,) for k in keys] + [(None,)] * 10, "k double")
+    buckets = range_buckets(df, "k", rows_per_bucket=200).where("k is not null").groupBy("__bucket").agg(
+        F.count("*").alias("n"), F.min("k").alias("low"), F.max("k").alias("high")).orderBy("__bucket").collect()
+    assert len(buckets) > 30 and max(b.n for b in buckets) < 1000
+    assert all(a.high < b.low for a, b in zip(buckets, buckets[1:]))
+    positions = position_by_key(df.where("k is not null").distinct(), "k", rows_per_bucket=200).orderBy("k").collect()
+    assert [r.position for r in positions] == list(range(1, len(set(keys)) + 1))
+
+
+def test_search_reads_only_the_terms_of_the_query(spark, scratch):
+    docs = spark.createDataFrame([(i, f"word{i} common Été", "x") for i in range(50)] + [(50, None, "x"), (51, "!", "x")],
+                                 "id int, text string, term string")
+    search.build_index(docs, "text", scratch + "/index")
+    hits = search.match_text(spark, scratch + "/index", "ÉTÉ, word7", 3, ["id"]).collect()
+    assert [(r["rank"], r.id) for r in hits] == [(1, 7), (2, 0), (3, 1)] and hits[0].score > hits[1].score == hits[2].score
+    plan = search.postings_of(spark, scratch + "/index", ["word7"])._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(term), EqualTo(term,word7)]" in plan or "In(term, [word7])" in plan
+    for nothing in (None, "", "?!", "unheard"):
+        assert search.match_text(spark, scratch + "/index", nothing).count() == 0

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from tidewater.sources.tables import read_table
 from tidewater.plans import catalogue, kpi, learning, listening, patterns, web
 
 
@@ -37,7 +38,8 @@ def test_page_jobs_use_the_arrow_parser_only(spark, data_root):
 
 
 def test_kpi_reads_two_play_columns_and_aggregates_before_the_join(spark, data_root):
-    text = plan_text(kpi.genre_daily_kpi_job(spark, os.path.join(data_root, "sf0.001")))
+    plays, tracks = (read_table(spark, os.path.join(data_root, "sf0.001"), t) for t in ("plays", "tracks"))
+    text = plan_text(kpi.genre_daily_kpi(plays, tracks))
     assert "ReadSchema: struct<track_id:string,listen_time:timestamp_ntz>" in text
     head = text.split("(1) Scan parquet")[0]
     assert head.index("HashAggregate") < head.rindex("Exchange")

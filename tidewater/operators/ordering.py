@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 17
+#: Quantiles of a key that its ranges are based on.
+SKETCH_KNOTS = 128
 
 
 def _offsets(bucketed: DataFrame, value: Column | None, name: str,
@@ -57,20 +59,41 @@ def running_sum(df: DataFrame, value: str, bucket: Column, order: list,
             .drop("__ob", "__orn", "__ooff"))
 
 
+def _share_below(key: Column, knots: list[tuple[float, float, float]]) -> Column:
+    """About which share of all rows has a smaller key; never decreases as the key grows.
+
+    Each knot is a key with the share of rows before it and up to it.  Keys between two knots are taken as
+    evenly spread.  The knots are searched by halves, so a row needs few comparisons.
+    """
+    if len(knots) > 2:
+        middle = len(knots) // 2
+        return F.when(key < knots[middle][0], _share_below(key, knots[:middle + 1])).otherwise(
+            _share_below(key, knots[middle:]))
+    (low, before, upto), (high, next_before, next_upto) = knots[0], knots[-1]
+    width = high - low
+    between = upto + (key - low) * ((next_before - upto) / width) if 0 < width < float("inf") else F.lit(upto)
+    return F.when(key <= low, before).when(key < high, between).when(key == high, next_before).otherwise(next_upto)
+
+
 def range_buckets(df: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
                   ) -> DataFrame:
-    """Attach ``__bucket``: equal-width ranges of a numeric key, about ``rows_per_bucket`` rows
-    each when keys are spread evenly.  The bounds come from one aggregate row, broadcast."""
-    stats = df.agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"),
-                   F.count(F.lit(1)).alias("__n"))
-    width = F.greatest(
-        F.lit(1.0),
-        (F.col("__hi") - F.col("__lo") + F.lit(1)).cast("double")
-        / F.greatest(F.lit(1.0), F.col("__n") / F.lit(float(rows_per_bucket))))
-    return (df.crossJoin(F.broadcast(stats))
-            .withColumn("__bucket",
-                        F.floor((F.col(key) - F.col("__lo")).cast("double") / width))
-            .drop("__lo", "__hi", "__n"))
+    """Attach ``__bucket``: ranges of a numeric key with about ``rows_per_bucket`` rows each.
+
+    The ranges follow a quantile sketch of the keys, so keys crowded into a small part of their range are
+    spread over many buckets.  Only rows with one and the same key stay together.  Null keys go to bucket -1.
+    """
+    shares = [i / SKETCH_KNOTS for i in range(SKETCH_KNOTS + 1)]
+    rows, found = df.agg(F.count(key), F.percentile_approx(F.col(key).cast("double"), shares, 100 * SKETCH_KNOTS)).first()
+    knots: dict[float, tuple[float, float]] = {}
+    for share, value in zip(shares, found or []):
+        if value != value:  # undefined numbers come after all others
+            break
+        knots[value] = (knots[value][0] if value in knots else share, share)
+    buckets = max(1, -(-rows // rows_per_bucket))
+    if buckets == 1 or len(knots) < 2:
+        return df.withColumn("__bucket", F.when(F.col(key).isNull(), -1).otherwise(0).cast("long"))
+    share = _share_below(F.col(key).cast("double"), [(value, *ends) for value, ends in sorted(knots.items())])
+    return df.withColumn("__bucket", F.when(F.col(key).isNull(), -1).otherwise(F.floor(share * buckets)))
 
 
 def position_by_key(df: DataFrame, key: str, tiebreak: list | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators.ordering import top_k
 from tidewater.operators.profiling import field_average, terms_facet
-from tidewater.operators.search import match_text
+from tidewater.operators.search import build_index, match_text
 from tidewater.plans.listening import TRACK_COLUMNS
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
@@ -79,17 +79,15 @@ def average_popularity(docs: DataFrame) -> DataFrame:
     return field_average(docs, "popularity", "average_popularity")
 
 
-def first_artists_query(docs: DataFrame) -> DataFrame:
+def first_artists(docs: DataFrame) -> str | None:
     """The artists text of the document with the smallest track id (non-null artists)."""
-    return (docs.filter(F.col("artists").isNotNull())
-            .agg(F.min(F.struct("track_id", "artists")).alias("m"))
-            .select(F.col("m.artists").alias("query")))
+    first = docs.filter(F.col("artists").isNotNull()).agg(F.min(F.struct("track_id", "artists"))["artists"])
+    return first.first()[0]
 
 
-def match_artists(docs: DataFrame, query: DataFrame | None = None, k: int = 10) -> DataFrame:
-    """Ten best BM25 matches of the query on the artists field."""
-    q = first_artists_query(docs) if query is None else query
-    hits = match_text(docs, "artists", q, k, tiebreak=["track_id", "track_genre"])
+def match_artists(spark: SparkSession, index: str, query: str | None, k: int = 10) -> DataFrame:
+    """The best matches of the query among the indexed artists."""
+    hits = match_text(spark, index, query, k, tiebreak=["track_id", "track_genre"])
     return hits.select("rank", "track_id", "track_name", "artists", "track_genre", "score")
 
 
@@ -119,7 +117,10 @@ def average_popularity_job(spark, base):
 
 
 def match_artists_job(spark, base):
-    return match_artists(_docs(spark, base))
+    """Indexes the artists of all documents and searches for those of the first one."""
+    docs, index = _docs(spark, base), work_dir(spark, "artists-index") + "/index"
+    build_index(docs, "artists", index)
+    return match_artists(spark, index, first_artists(docs))
 
 
 # ---------------------------------------------------------------- the same results in SQL
