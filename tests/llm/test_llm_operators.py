@@ -260,7 +260,7 @@ def test_url_verdicts(spark):
 
 
 def test_hosts_full_of_spam_are_blocked(spark, scratch):
-    """Pages made up for the test: one spam host by its name, one by its text, and ordinary ones."""
+    """Pages made up for the test: one host with a spam name, one with spam texts, and ordinary ones."""
     plain, spam = text(ENGLISH, 60, 1), text([*ENGLISH, "casino", "pills"], 60, 2)
     rows = [(f"http://{host}/{i}", html) for i in range(30) for host, html in [
         ("www.cheap-pills.example.com", plain), ("quiet.example.com", spam),
@@ -269,9 +269,12 @@ def test_hosts_full_of_spam_are_blocked(spark, scratch):
     pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
                                   "page_id long, url string, html string")
     pages.write.parquet(f"{scratch}/spam/pages.parquet")
+    texts = [(i, text([*ENGLISH, "casino", "pills"] if i % 4 == 0 else ENGLISH, 60, i)) for i in range(300)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch}/spam/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 > 0), 0) for i, _ in texts], "doc_id long, quality int, toxic int") \
+        .write.parquet(f"{scratch}/spam/labels.parquet")
     found = url_reputation.url_reputation_job(spark, f"{scratch}/spam")
-    assert {r.host for r in found.where("verdict = 'block'").collect()} == {
-        "www.cheap-pills.example.com", "quiet.example.com"}
+    assert {r.host for r in found.where("verdict = 'block'").collect()} == {"quiet.example.com"}
 
 
 def test_registered_domains(spark):

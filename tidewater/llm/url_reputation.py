@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import read_table
+from tidewater.llm.texts import read_table, save
+from tidewater.llm.toxicity import ToxicityModel, fit, labelled_documents, score
+from tidewater.session import work_dir
 
 #: Address prefixes with a fixed verdict.
 RULES = {
@@ -28,11 +30,6 @@ DEVIATIONS = 1.645
 #: A host is blocked if even at its lower bound, the odds that a page is bad are over this many
 #: times the odds among all pages.
 WORST_ODDS = 5.0
-#: Words that sites made for spam, gambling, pills, adult content or ads use for themselves.
-SPAM_TERMS = (
-    "ads adserver adult bets betting bingo casino cialis escort hookup jackpot lottery payday "
-    "pharmacy pills poker porn replica slots spam viagra xxx"
-).split()
 #: Suffixes of several labels under which anyone can register a name; all others have one label.
 LONG_SUFFIXES = (
     "ac.jp ac.nz ac.uk ac.za co.id co.il co.in co.jp co.kr co.nz co.th co.uk co.za com.ar com.au "
@@ -124,23 +121,26 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
             .select("host", "rate", (F.col("rate") - DEVIATIONS * deviation).alias("bound"), "overall"))
 
 
-def bad_page(url: Column, html: Column) -> Column:
-    """Whether a page is spam or junk by its own address and text.
+def page_text(html: Column) -> Column:
+    """The text between the tags of a page, without scripts and styles."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+
+
+def page_outcomes(pages: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``host`` and ``bad`` of each page: whether its text looks like that of documents labelled as bad.
 
-    It is if a spam term stands in its url as a whole word, or if its text is littered with spam
-    terms and runs of three or more of ``#*$%|``: at least one for every 200 characters.  Null if
-    neither part says so and one of them is null.
+    The address plays no part.  Pages without html have no outcome.
     """
-    terms = "|".join(SPAM_TERMS)
-    found = F.regexp_count(html, F.lit(rf"[#*$%|]{{3,}}|\b(?i:{terms})\b"))
-    return url.rlike(rf"(?i)(?<![a-z])({terms})(?![a-z])") | (found * 200 >= F.length(html))
+    bad = score(page_text(F.col("html")), model) >= 0.5
+    return pages.where("html is not null").select(url_host(F.col("url")).alias("host"), bad.alias("bad"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every page.
 
     The longest fitting rule decides.  Without one, the host's reputation does; hosts without
-    outcomes are allowed.  A url that is null or has no ``://`` has an empty host and path.
+    outcomes are allowed.  A url that is null or has no ``://`` has an empty host and path.  Repeated
+    rows get equal verdicts, and an empty table gives none.
     """
     judged = (pages.select("page_id", url_host(F.col("url")).alias("host"),
                            url_path(F.col("url")).alias("path"))
@@ -158,8 +158,14 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str]) ->
 
 
 def url_reputation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts on the addresses of all pages; a page counts as bad by its own url and text."""
-    pages = read_table(spark, folder, "pages")
-    outcomes = pages.select(url_host(F.col("url")).alias("host"),
-                             bad_page(F.col("url"), F.col("html")).alias("bad"))
+    """Verdicts on the addresses of all pages, by rules and by what their hosts' pages say.
+
+    Page texts are judged by a classifier of the labelled documents; toxic ones and those of bad quality
+    are bad.
+    """
+    pages, docs, labels = (read_table(spark, folder, name) for name in ("pages", "documents", "labels"))
+    work = work_dir(spark, "url-reputation")
+    bad = F.coalesce((F.col("toxic") == 1) | (F.col("quality") == 0), F.lit(False)).cast("int")
+    model = fit(labelled_documents(docs, labels.select("doc_id", bad.alias("toxic"))), work)
+    outcomes = save(page_outcomes(pages, model), work, "outcomes")
     return judge_urls(pages, outcomes, RULES)
