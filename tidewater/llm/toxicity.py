@@ -134,16 +134,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of the labelled documents for training, about ``SAMPLE_DOCUMENTS`` at most.
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """``text`` and ``toxic`` of the labelled documents for training, about ``most`` of them at most.
 
     A document with several labels is toxic if one of them says so.  The chosen labels are few, so they are
     sent to the documents, not the other way round.
     """
     usable = (labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    share = F.lit(max(usable.count(), SAMPLE_DOCUMENTS))
-    chosen = usable.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), share) < SAMPLE_DOCUMENTS)
+    share = F.lit(max(usable.count(), most))
+    chosen = usable.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), share) < most)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -30,6 +30,8 @@ DEVIATIONS = 1.645
 #: A host is blocked if even at its lower bound, the odds that a page is bad are over this many
 #: times the odds among all pages.
 WORST_ODDS = 5.0
+#: Labelled documents that page texts are compared with, on average, if there are more.
+SAMPLE_DOCUMENTS = 8_000
 #: Suffixes of several labels under which anyone can register a name; all others have one label.
 LONG_SUFFIXES = (
     "ac.jp ac.nz ac.uk ac.za co.id co.il co.in co.jp co.kr co.nz co.th co.uk co.za com.ar com.au "
@@ -166,6 +168,6 @@ def url_reputation_job(spark: SparkSession, folder: str) -> DataFrame:
     pages, docs, labels = (read_table(spark, folder, name) for name in ("pages", "documents", "labels"))
     work = work_dir(spark, "url-reputation")
     bad = F.coalesce((F.col("toxic") == 1) | (F.col("quality") == 0), F.lit(False)).cast("int")
-    model = fit(labelled_documents(docs, labels.select("doc_id", bad.alias("toxic"))), work)
+    model = fit(labelled_documents(docs, labels.select("doc_id", bad.alias("toxic")), SAMPLE_DOCUMENTS), work)
     outcomes = save(page_outcomes(pages, model), work, "outcomes")
     return judge_urls(pages, outcomes, RULES)
