@@ -288,6 +288,25 @@ def credits_group_summary(info: DataFrame) -> DataFrame:
     return group_summary(info, ["gender", "age_band"], "studied_credits", "credits")
 
 
+def course_grades(info: DataFrame, assessments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Weighted mean of each enrolment's best scores over all assessments of its course.
+
+    An assessment without a score counts as 0.  ``scored_weight`` is the share of the course's weight that has
+    a score.  Both are null where a course's weights add up to 0.
+    """
+    best = submissions.groupBy("id_assessment", "id_student").agg(F.max("score").alias("score")).where(
+        "score is not null")
+    scored = best.join(assessments.select("id_assessment", *COURSE, "weight"), "id_assessment").groupBy(
+        *COURSE, "id_student").agg(F.sum(F.col("weight") * F.col("score")).alias("points"),
+                                   F.sum("weight").alias("scored"))
+    weights = assessments.groupBy(*COURSE).agg(F.sum("weight").alias("weight"))
+    enrolments = info.select(*COURSE, "id_student", "final_result").dropDuplicates([*COURSE, "id_student"])
+    return (enrolments.join(scored, [*COURSE, "id_student"], "left").join(weights, COURSE, "left")
+            .fillna(0.0, ["points", "scored"])
+            .select(*COURSE, "id_student", ratio("points", "weight").alias("grade"),
+                    ratio("scored", "weight").alias("scored_weight"), "final_result"))
+
+
 def enrolment_union(info: DataFrame, registration: DataFrame) -> DataFrame:
     """Student information then registrations, stacked by column name, missing columns null."""
     a = info.withColumn("source", F.lit("info"))
@@ -442,6 +461,11 @@ def credits_group_summary_job(spark, base):
     return credits_group_summary(_t(spark, base, "student_info"))
 
 
+def course_grades_job(spark, base):
+    return course_grades(_t(spark, base, "student_info"), _t(spark, base, "assessments"),
+                         _t(spark, base, "student_assessment"))
+
+
 def enrolment_union_job(spark, base):
     return enrolment_union(_t(spark, base, "student_info"),
                            _t(spark, base, "student_registration"))
@@ -624,3 +648,16 @@ FROM r LEFT JOIN s ON r.code_module = s.code_module
   AND r.code_presentation = s.code_presentation AND r.id_student = s.id_student
 GROUP BY 1, 2
 """
+
+COURSE_GRADES_SQL = """
+WITH best AS (
+  SELECT id_assessment, id_student, max(score) AS score FROM student_assessment GROUP BY ALL)
+SELECT i.code_module, i.code_presentation, i.id_student,
+       CASE WHEN sum(a.weight) <> 0 THEN sum(a.weight * coalesce(b.score, 0)) / sum(a.weight) END AS grade,
+       CASE WHEN sum(a.weight) <> 0 THEN coalesce(sum(a.weight) FILTER (WHERE b.score IS NOT NULL), 0) / sum(a.weight)
+       END AS scored_weight, i.final_result
+FROM (SELECT DISTINCT code_module, code_presentation, id_student, final_result FROM student_info) i
+LEFT JOIN assessments a USING (code_module, code_presentation)
+LEFT JOIN best b ON b.id_assessment = a.id_assessment AND b.id_student = i.id_student
+GROUP BY ALL
+"""
