@@ -17,12 +17,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def save(df: DataFrame, folder: str, name: str) -> DataFrame:
+def save(df: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
     """Write ``df`` below ``folder`` (shared by all executors) and read it back.
 
-    This cuts the lineage: lost executors cost no more than the tasks that were running.
+    ``options`` are those of Spark's Parquet writer.  This cuts the lineage: lost executors cost no more than the tasks that were running.
     """
-    df.write.parquet(f"{folder}/{name}")
+    df.write.options(**options).parquet(f"{folder}/{name}")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 

@@ -15,7 +15,6 @@ import os
 import uuid
 from array import array
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +54,6 @@ class Tokenizer:
         tokens.append(self.end)
         return tokens.tobytes()
 
-    def size(self, text: str | None) -> int:
-        """The number of bytes that ``document`` gives."""
-        return TOKEN.itemsize * (len(self.encoding.encode_ordinary(text or "")) + 1)
-
 
 def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     """A keyed one-to-one mapping of the numbers below ``n`` onto themselves."""
@@ -80,51 +75,34 @@ def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-@contextmanager
-def same_partitions(spark: SparkSession):
-    """Keeps file scans cut in the same way when executors come and go."""
-    setting = "spark.sql.files.minPartitionNum"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, before or str(spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-
-
 def write_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: str, length: int = 2048,
                          shard_sequences: int = 8192, key: int = 1) -> DataFrame:
     """Writes ``docs`` below ``folder`` and returns where each document's tokens went.
 
-    ``docs`` must be read from stored files, as it is read twice in the same partitions: once to
-    count tokens, once to place them.  A partition that doesn't repeat its count stops the job.
     ``folder/shard-00000.bin`` and so on hold ``shard_sequences`` sequences of ``length`` two-byte
-    ids each; the last is shorter.  A partition's last sequence is filled up with end tokens.
+    ids each; the last is shorter.  A task's last sequence is filled up with end tokens.
+
+    Texts are encoded once, into sequences numbered within their task and stored in
+    ``folder/encoded``.  How many each task made then gives every sequence its number, and so its
+    slot.  The driver gets one count for each task.
 
     The result has one row for each part of a document in a sequence: ``doc_id``, ``slot``,
     ``shard``, ``start`` (in the sequence) and ``n_tokens``.  Repeated rows are kept.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
     stride = length * TOKEN.itemsize
+    spans_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int32()),
+                                     ("n_tokens", pa.int32())]))
+    spans_sql = "spans array<struct<doc_id: bigint, start: int, n_tokens: int>>"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, total = Tokenizer(ranks), 0
-        for batch in batches:
-            total += sum(map(tokenizer.size, batch.column(1).to_pylist()))
-        yield pa.RecordBatch.from_pydict({"size": pa.array([total], pa.int64())})
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        first, expected = plan[TaskContext.get().partitionId()]
-        tokenizer, data, spans, done, seen = Tokenizer(ranks), bytearray(), [], 0, 0
+        task = TaskContext.get().partitionId()
+        tokenizer, data, spans, done = Tokenizer(ranks), bytearray(), [], 0
 
         def sequences(n: int) -> pa.RecordBatch:
             """The next ``n`` sequences, cut from the front of ``data``."""
             nonlocal done, spans
-            slots = permute(np.arange(first + done, first + done + n), total, key)
             own: list[list[dict]] = [[] for _ in range(n)]
             kept = []
             for doc_id, begin, end in spans:
@@ -134,30 +112,36 @@ def write_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: str,
                                    "n_tokens": (high - low) // TOKEN.itemsize})
                 if end > n * stride:
                     kept.append((doc_id, max(begin - n * stride, 0), end - n * stride))
-            packed = [pa.compress(bytes(data[i * stride:(i + 1) * stride]), "zstd", asbytes=True)
-                      for i in range(n)]
+            cut = [bytes(data[i * stride:(i + 1) * stride]) for i in range(n)]
+            numbers = np.arange(done, done + n)
             del data[:n * stride]
             spans, done = kept, done + n
             return pa.RecordBatch.from_arrays(
-                [pa.array(slots // shard_sequences, pa.int32()), pa.array(slots, pa.int64()),
-                 pa.array(packed, pa.binary()), pa.array(own, spans_type)],
-                ["shard", "slot", "tokens", "spans"])
+                [pa.array(np.full(n, task), pa.int32()), pa.array(numbers, pa.int64()),
+                 pa.array(cut, pa.binary()), pa.array(own, spans_type)],
+                ["task", "number", "tokens", "spans"])
 
         for batch in batches:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 tokens = tokenizer.document(text)
                 spans.append((doc_id, len(data), len(data) + len(tokens)))
                 data += tokens
-                seen += len(tokens)
                 if len(data) > 256 * stride:
                     yield sequences(len(data) // stride)
-        if seen != expected:
-            raise RuntimeError("the documents changed or were cut differently; start again")
         if data:
             fill = -len(data) % stride
             data += np.full(fill // TOKEN.itemsize, tokenizer.end, TOKEN).tobytes()
             yield sequences(len(data) // stride)
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begins = np.array([first[task] for task in batch.column(0).to_pylist()], np.int64)
+            slots = permute(begins + batch.column(1).to_numpy(), total, key)
+            packed = [pa.compress(tokens, "zstd", asbytes=True) for tokens in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slots // shard_sequences, pa.int32()), pa.array(slots, pa.int64()),
+                 pa.array(packed, pa.binary()), batch.column(3)], ["shard", "slot", "tokens", "spans"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(folder)
         out = name = None
@@ -173,20 +157,16 @@ def write_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: str,
             out.close()
             store.move(attempt, name)
 
-    spans_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int32()),
-                                     ("n_tokens", pa.int32())]))
-    spans_sql = "spans array<struct<doc_id: bigint, start: int, n_tokens: int>>"
-    with same_partitions(spark):
-        sizes = (texts.mapInArrow(count, "size long")
-                 .select(F.spark_partition_id().alias("partition"), "size").collect())
-        plan, total = {}, 0
-        for row in sorted(sizes):
-            plan[row.partition] = total, row.size
-            total += -(-row.size // stride)
-        placed = texts.mapInArrow(place, f"shard int, slot long, tokens binary, {spans_sql}")
-        ordered = (placed.repartitionById(max(1, -(-total // shard_sequences)), F.col("shard"))
-                   .sortWithinPartitions("slot"))
-        written = save(ordered.mapInArrow(write, f"shard int, slot long, {spans_sql}"), folder, "index")
+    encoded = save(docs.select("doc_id", "text").mapInArrow(
+        encode, f"task int, number long, tokens binary, {spans_sql}"), folder, "encoded", compression="zstd")
+    first, total = {}, 0
+    for task, n in sorted(encoded.groupBy("task").count().collect()):
+        first[task] = total
+        total += n
+    placed = encoded.mapInArrow(place, f"shard int, slot long, tokens binary, {spans_sql}")
+    ordered = (placed.repartitionById(max(1, -(-total // shard_sequences)), F.col("shard"))
+               .sortWithinPartitions("slot"))
+    written = save(ordered.mapInArrow(write, f"shard int, slot long, {spans_sql}"), folder, "index")
     return written.select("slot", "shard", F.explode("spans").alias("span")).select(
         "span.doc_id", "slot", "shard", "span.start", "span.n_tokens")
 
