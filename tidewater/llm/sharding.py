@@ -16,6 +16,8 @@ from tidewater.llm.texts import read_table
 
 #: Rows of a shard that are numbered together.
 ROWS_PER_BLOCK = 1_000_000
+#: Equal rows that are numbered as one; more of them are spread over several blocks.
+COPIES = 100_000
 
 
 def jump_hash(key: Column, *shards: int) -> Column:
@@ -47,23 +49,31 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     one with one shard more.  ``slot`` numbers a shard's documents from 0 without gaps.  ``size``
     is the text's length in UTF-8 bytes plus 8 (null: 8).  Repeated ids share a shard.
 
-    Slots are counted in blocks by a second hash, so no task orders a whole shard.
+    Slots are counted in blocks by a second hash, so no task orders a whole shard.  Rows that are
+    equal in id, size and checksum can stand for each other: they are counted first, and then get a
+    range of slots for every ``COPIES`` of them.  So even one row that fills the table is numbered
+    by many tasks.
     """
     text = F.coalesce("text", F.lit(""))
     blocks = 1 + docs.count() // (shards * ROWS_PER_BLOCK)
+    row = ["doc_id", "size", "text_crc32"]
+    equal = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+                        F.crc32(text).alias("text_crc32")).groupBy(*row).agg(F.count("*").alias("n"))
+    parts = equal.select(*row, "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(COPIES))).alias("part"))
     found = jump_hash(F.col("doc_id"), shards, shards + 1)
-    rows = (docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-                        F.crc32(text).alias("text_crc32"), found.alias("found"))
-            .select("doc_id", "size", "text_crc32", F.get("found", F.lit(0)).cast("int").alias("shard"),
-                    F.get("found", F.lit(1)).cast("int").alias("grown_shard"),
-                    F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(blocks)).alias("block")))
+    parts = (parts.select(*row, "part", F.least(F.col("n") - F.col("part"), F.lit(COPIES)).alias("n"),
+                          found.alias("found"))
+             .select(*row, "part", "n", F.get("found", F.lit(0)).cast("int").alias("shard"),
+                     F.get("found", F.lit(1)).cast("int").alias("grown_shard"),
+                     F.pmod(F.xxhash64("doc_id", "text_crc32", "part"), F.lit(blocks)).alias("block")))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("shard", "block").count().select(
-        "shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("shard", "block").orderBy("doc_id", "text_crc32")
-    return (rows.withColumn("rank", F.row_number().over(within)).join(offsets, ["shard", "block"])
-            .select("doc_id", "size", "text_crc32", "shard", "grown_shard",
-                    (F.col("offset") + F.col("rank") - 1).alias("slot")))
+    offsets = parts.groupBy("shard", "block").agg(F.sum("n").alias("n")).select(
+        "shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    upto = Window.partitionBy("shard", "block").orderBy(*row, "part").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    end = F.col("offset") + F.col("upto")
+    return (parts.withColumn("upto", F.sum("n").over(upto)).join(offsets, ["shard", "block"])
+            .select(*row, "shard", "grown_shard", F.explode(F.sequence(end - F.col("n"), end - 1)).alias("slot")))
 
 
 def sharding_job(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
