@@ -316,6 +316,44 @@ def test_clean_text_needs_no_listed_stop_words(spark):
     assert sorted(r.doc_id for r in quality.good_documents(made).collect()) == [0, 1, 2]
 
 
+def test_contained_items_equal_a_plain_search(spark, monkeypatch):
+    """Texts of three different words hold many items in part; the benchmark is searched in one and in many parts."""
+    draw = random.Random(5)
+
+    def made(least, most):
+        return draw.choice([" ", ", ", "\n"]).join(draw.choices(["A", "c3", "Ünder"], k=draw.randint(least, most)))
+
+    def shingles(value):
+        words = re.sub("[A-Z]", lambda m: m[0].lower(), value or "").replace(",", " ").split()
+        return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} - {()}
+
+    texts = [(i, made(0, 200)) for i in range(150)] + [(7, made(200, 300)), (None, made(200, 300)), (500, None)]
+    items = [(i, made(0, 12)) for i in range(60)] + [(99, None)]
+    hits = [(d, t, i) for d, t in texts for i, item in items
+            if (own := shingles(item)) and len(own & shingles(t)) >= 0.8 * len(own)]
+    clean = Counter(t for _, t in texts) - Counter({t: len(texts) for _, t, _ in hits})
+    assert len(hits) > 100 and len(clean) > 10
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for characters in (decontamination.PASS_CHARACTERS, 400):
+        monkeypatch.setattr(decontamination, "PASS_CHARACTERS", characters)
+        found = decontamination.contaminated(docs, benchmark).collect()
+        assert Counter((r.doc_id, r.item_id) for r in found) == Counter((d, i) for d, _, i in hits)
+        left = decontamination.without_benchmark_items(docs, benchmark).collect()
+        assert Counter(r.text for r in left) == clean
+
+
+def test_equal_rows_are_numbered_in_parts(spark):
+    """Most rows are equal; an added column has the name of a result."""
+    many = spark.range(230_000).selectExpr("cast(null as bigint) as doc_id", "cast(null as string) as text", "id as shard")
+    docs = many.union(spark.range(1000).selectExpr("id", "'t'", "id"))
+    found = sharding.shard_documents(docs, 3)
+    counts = found.groupBy("shard").agg(F.count("*").alias("n"), F.min("slot").alias("first"), F.max("slot").alias("last"),
+                                        F.count_distinct("slot").alias("slots")).collect()
+    assert sum(c.n for c in counts) == 231_000 and all((c.first, c.last, c.slots) == (0, c.n - 1, c.n) for c in counts)
+    assert found.where("doc_id is null and size = 8").count() == 230_000
+
+
 def test_shards_grow_by_moving_only_into_the_new_one(spark, none):
     many = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     odd = spark.createDataFrame([(None, None), (1, None), (1, None)], "doc_id long, text string")
@@ -418,6 +456,13 @@ def test_training_order_round_trip(docs, rows, scratch):
     assert sum(s.n_tokens for s in spans) == sum(len(tokenizer.document(t)) // 2 for _, t, *_ in rows)
 
 
+@needs_vocabulary
+def test_training_order_of_no_documents(none, scratch):
+    ranks = training_order.read_ranks(RANKS)
+    assert training_order.write_training_order(none, ranks, f"{scratch}/order").count() == 0
+    assert not list(training_order.read_training_order(f"{scratch}/order", 0, 5))
+
+
 def test_permutation_fills_every_slot_once():
     for n in (1, 2, 5, 1000, 4097):
         assert sorted(training_order.permute(np.arange(n), n, 3)) == list(range(n))

@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import read_table, utf8
+from tidewater.llm.texts import read_table, save, utf8
+from tidewater.session import work_dir
 
 #: Largest probability that the search overlooks a contained item.
 MISS = 1e-6
-#: Characters of benchmark text searched for in one pass over the documents.
+#: Characters of benchmark text searched for by one job over the documents.
 PASS_CHARACTERS = 32_000_000
 #: Bytes of document text hashed at a time; a longer text is hashed alone.
 BLOCK = 1 << 20
@@ -158,39 +159,51 @@ def _search(text: Column | str, items: list[tuple[int, bytes]], width: int, cont
     return search(text)
 
 
-def benchmark_hits(text: Column | str, benchmark: DataFrame, width: int = 5,
-                   containment: float = 0.8) -> Column:
-    """The benchmark items contained in each text: an array of (item_id, containment).
-
-    An item is contained if the text has at least the share ``containment`` of its different
-    shingles of ``width`` words, wherever they stand.  Words are runs of letters and digits, with
-    A-Z in lower case.  A text or item with fewer words has one shingle, all of them.  Null and
-    empty texts contain nothing, and null and empty items are nowhere contained.
-
-    The benchmark is searched for in parts of about ``PASS_CHARACTERS``, so what each task holds
-    of it is bounded, and more items make for more passes over a text.
-    """
+def _parts(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, bytes]], bool]]:
+    """The benchmark's items in parts of about ``PASS_CHARACTERS``, each with whether more follow."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARACTERS
-    columns = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        columns.append(_search(text, [(r.item_id, r.text.encode()) for r in rows], width,
-                               containment))
-    return reduce(lambda a, b: F.concat(a, b), columns)
+        yield [(r.item_id, r.text.encode()) for r in rows], part < parts - 1
+
+
+def _store(found: DataFrame) -> DataFrame:
+    return save(found, work_dir(found.sparkSession, "decontamination"), "part")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, containment: float = 0.8
                  ) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``containment``: one row for each item found in a document."""
-    return (docs.select("doc_id", F.explode(benchmark_hits("text", benchmark, width, containment))
-                        .alias("hit")).select("doc_id", "hit.item_id", "hit.containment"))
+    """``doc_id``, ``item_id`` and ``containment``: one row for each item found in a document.
+
+    An item is contained if the text has at least the share ``containment`` of its different
+    shingles of ``width`` words, wherever they stand.  Words are runs of letters and digits, with
+    A-Z in lower case.  A text or item with fewer words has one shingle, all of them.  Null and
+    empty texts contain nothing, and null and empty items are nowhere contained.  Repeated documents
+    have a row each; repeated items count once.
+
+    Each part of the benchmark is searched for by a job of its own, and what it finds is stored
+    before the next part is read.  So the driver and each task hold one part, however large the
+    benchmark is.
+    """
+    found = []
+    for items, more in _parts(benchmark):
+        hits = docs.select("doc_id", F.explode(_search("text", items, width, containment)).alias("hit")).select(
+            "doc_id", "hit.item_id", "hit.containment")
+        found.append(_store(hits) if more else hits)
+    return reduce(DataFrame.unionAll, found)
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 5,
                             containment: float = 0.8) -> DataFrame:
-    """The documents that contain no benchmark item, with their columns."""
-    return docs.where(F.size(benchmark_hits("text", benchmark, width, containment)) == 0)
+    """The documents that contain no benchmark item, with their columns.
+
+    Items are found as by ``contaminated``, also part by part: each part searches what is left.
+    """
+    for items, more in _parts(benchmark):
+        docs = docs.where(F.size(_search("text", items, width, containment)) == 0)
+        docs = _store(docs) if more else docs
+    return docs
 
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
