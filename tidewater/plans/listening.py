@@ -178,8 +178,11 @@ def smallest_values(df: DataFrame, key: str, columns: dict[str, str]) -> DataFra
     return combos.groupBy(key).agg(*[F.min(src).alias(out) for out, src in columns.items()])
 
 
-def track_stats(fact: DataFrame) -> DataFrame:
-    """Per-track reach, completion and engagement = mean share x completion x ln(1 + plays)."""
+def track_stats(fact: DataFrame, songs: DataFrame | None = None) -> DataFrame:
+    """Per-track reach, completion and engagement = mean share x completion x ln(1 + plays).
+
+    Names come from the cleaned ``songs`` if given, which saves reading the fact a second time.
+    """
     measures = fact.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("stream_count"),
         F.count_distinct("user_id").alias("unique_listeners"),
@@ -187,7 +190,7 @@ def track_stats(fact: DataFrame) -> DataFrame:
         _completion_rate().alias("complete_listen_rate"),
         F.count_distinct("user_country").alias("countries_reached"),
     )
-    names = smallest_values(fact, "track_id", {"track_name": "track_name",
+    names = smallest_values(fact if songs is None else songs, "track_id", {"track_name": "track_name",
                                                "artists": "artists", "genre": "track_genre"})
     agg = measures.join(names, "track_id", "left")
     return agg.select(
@@ -209,8 +212,12 @@ def genre_stats(fact: DataFrame) -> DataFrame:
     )
 
 
-def user_stats(fact: DataFrame) -> DataFrame:
-    """Per-listener activity, variety, completion and favourite genre (ties alphabetical)."""
+def user_stats(fact: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Per-listener activity, variety, completion and favourite genre (ties alphabetical).
+
+    Names come from the cleaned ``users`` if given, which saves reading the fact once more.
+    """
+    accounts = fact if users is None else users.withColumn("age_group", age_group("user_age"))
     measures = fact.groupBy("user_id").agg(
         F.min("user_age").alias("age"),
         F.count(F.lit(1)).alias("stream_count"),
@@ -219,7 +226,7 @@ def user_stats(fact: DataFrame) -> DataFrame:
         F.avg("listen_percentage").alias("avg_listen_percentage"),
         _completion_rate().alias("complete_listen_rate"),
     )
-    names = smallest_values(fact, "user_id", {"user_name": "user_name",
+    names = smallest_values(accounts, "user_id", {"user_name": "user_name",
                                               "age_group": "age_group",
                                               "country": "user_country"})
     favourite = top_category_per_group(fact, "user_id", "track_genre").select(
@@ -570,7 +577,7 @@ def enriched_plays_job(spark, base):
 
 
 def track_stats_job(spark, base):
-    return track_stats(fact_job(spark, base))
+    return track_stats(fact_job(spark, base), impute_constant(read_table(spark, base, "tracks"), TEXT_TRACK_COLUMNS))
 
 
 def genre_stats_job(spark, base):
@@ -578,7 +585,7 @@ def genre_stats_job(spark, base):
 
 
 def user_stats_job(spark, base):
-    return user_stats(fact_job(spark, base))
+    return user_stats(fact_job(spark, base), clean_users(read_table(spark, base, "listeners")))
 
 
 def country_stats_job(spark, base):
