@@ -3,12 +3,14 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 from math import log10
 
 import numpy as np
+import pyarrow.dataset as ds
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -466,3 +468,25 @@ def test_training_order_of_no_documents(none, scratch):
 def test_permutation_fills_every_slot_once():
     for n in (1, 2, 5, 1000, 4097):
         assert sorted(training_order.permute(np.arange(n), n, 3)) == list(range(n))
+
+
+def test_class_model_keeps_few_blocks_in_a_file(spark, scratch, monkeypatch):
+    monkeypatch.setattr(class_model, "BLOCK", 300)
+    made = spark.range(0, 200, 1, 1).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(50)), lambda i: i * F.col("id") % 97)).alias("text"))
+    assert class_model.class_model_scores(made, F.lit(True), scratch).count() == 200
+    files = [f.count_rows() for f in ds.dataset(f"{scratch}/blocks", format="parquet").get_fragments()]
+    assert sum(files) > 20 and max(files) <= class_model.BLOCKS_PER_FILE
+
+
+def test_words_with_many_contexts_are_weighed_in_little_memory():
+    words, size = 500, class_model.SIZE
+    word, context = np.divmod(np.arange(words * 2 * size), 2 * size)
+    n = 1 + (word + context) % 5
+    old = class_model.CLASSES + 1 + np.arange(words) % class_model.ENDINGS
+    table = np.full((size, size), 10_000.0)
+    tracemalloc.start()
+    best = class_model.best_classes(word, context, n, old, table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(best) == words and peak < 200e6

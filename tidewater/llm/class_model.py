@@ -35,6 +35,10 @@ ENDINGS = 128
 SIZE = CLASSES + 1 + ENDINGS
 #: Tokens after which a block ends with the text.
 BLOCK = 1_000_000
+#: Blocks in a file.  Readers and writers of Parquet hold a file's long rows in memory together.
+BLOCKS_PER_FILE = 4
+#: Pairs of a word and a class beside it that are weighed at once.
+PAIRS = 20_000
 #: Hashed endings by which words that aren't in the training text are classed.
 GUESSES = 1 << 16
 #: Weight of a class's overall share against its share after one class, in tokens.
@@ -212,8 +216,10 @@ def best_classes(word: np.ndarray, context: np.ndarray, n: np.ndarray, old: np.n
     best = np.empty(len(old), np.int64)
     start = np.searchsorted(word, np.arange(len(old) + 1))
     sums = np.stack([table.sum(1), table.sum(0)])
-    for first in range(0, len(old), 500):
-        last = min(first + 500, len(old))
+    last = 0
+    while last < len(old):
+        first = last
+        last = max(first + 1, min(first + 500, np.searchsorted(start, start[first] + PAIRS, "right") - 1))
         part, own = slice(start[first], start[last]), old[first:last]
         kinds, at = np.unique(n[part] * (2 * SIZE) + context[part], return_inverse=True)
         seen = around[kinds % (2 * SIZE)]
@@ -309,7 +315,8 @@ def class_model_scores(docs: DataFrame, in_training: Column, folder: str) -> Dat
     ``folder``.
     """
     training = F.coalesce(in_training, F.lit(False)).alias("training")
-    blocks = save(text_blocks(docs.select("doc_id", training, "text")), folder, "blocks")
+    blocks = save(text_blocks(docs.select("doc_id", training, "text")), folder, "blocks",
+                  maxRecordsPerFile=str(BLOCKS_PER_FILE))
     counts = save(blocks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), "n")))
                   .toDF("word", "n").where("n > 0").groupBy("word").agg(F.sum("n").alias("n")),
                   folder, "counts")
