@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tidewater.sources.tables import read_table
-from tidewater.plans import catalogue, kpi, learning, listening, patterns, web
+from tidewater.plans import catalogue, kpi, learning, listening, patterns, sessions, web
 
 
 def plan_text(df) -> str:
@@ -43,3 +43,12 @@ def test_kpi_reads_two_play_columns_and_aggregates_before_the_join(spark, data_r
     assert "ReadSchema: struct<track_id:string,listen_time:timestamp_ntz>" in text
     head = text.split("(1) Scan parquet")[0]
     assert head.index("HashAggregate") < head.rindex("Exchange")
+
+
+def test_sessions_move_plays_once_before_ordering_them(spark, scratch):
+    spark.sql("SELECT id AS user_id, string(id) AS track_id, timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(id) "
+              "AS listen_time, id AS listened_ms, string(id) AS batch_file FROM range(9)").write.parquet(f"{scratch}/plays")
+    text = plan_text(sessions.listening_sessions(spark.read.parquet(f"{scratch}/plays")))
+    head = text.split("\n\n")[0]
+    first = head[:head.index("Scan parquet")]
+    assert first[first.rindex("Window"):].count("Exchange") == 1

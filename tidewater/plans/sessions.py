@@ -22,7 +22,8 @@ def listening_sessions(plays: DataFrame, pause: str = "30 minutes") -> DataFrame
     afterwards, so no task orders all plays of an account that many people share.
     """
     in_day = Window.partitionBy("user_id", "day").orderBy("listen_time")
-    rows = plays.distinct().withColumn("day", F.to_date("listen_time"))
+    # Repeated rows meet where their day is put in order, so plays are moved once.
+    rows = (plays.withColumn("day", F.to_date("listen_time")).repartition("user_id", "day").distinct())
     rows = rows.withColumn("first", _first_since_pause(
         F.col("listen_time"), F.lag("listen_time").over(in_day), pause))
     rows = rows.withColumn("part", F.max("first").over(
