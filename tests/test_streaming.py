@@ -117,3 +117,20 @@ def test_stream_kpi_files_restart_processes_each_file_once(spark, scratch):
     deliver([("rock", "2024-01-01", 3.0, 9, 0.0, "f0"), ("folk", "2024-01-01", 3.0, 3, 0.0, "f0")], "f0", -30 * 86_400)
     late = skpi.stream_kpi_files(spark, src, st, ck, files_per_trigger=1)
     assert {r.track_genre: r.stream_count for r in late.collect()} == {"rock": 7, "pop": 5, "folk": 3}
+
+
+def test_pages_that_arrive_in_one_file_are_parsed_by_all_cores(spark, scratch):
+    pages = spark.range(100).select(
+        F.col("id").alias("page_id"), F.lit("https://wiki.example.org/wiki/A").alias("url"),
+        F.lit("<html></html>").alias("html_content"),
+        F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("created_at"))
+    inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    pages.coalesce(1).write.parquet(inbox)
+    tasks = web.with_facts(slinks.page_stream(spark, inbox)).select(
+        "facts.complete", F.spark_partition_id().alias("task"))
+    slinks.run_to_end(tasks.writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", os.path.join(scratch, "ck"))
+                      .trigger(availableNow=True).start())
+    written = spark.read.parquet(out)
+    assert written.count() == 100
+    assert written.select("task").distinct().count() == spark.sparkContext.defaultParallelism
