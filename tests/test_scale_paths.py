@@ -8,6 +8,7 @@ import pytest
 
 from sqlcheck import check, duck
 from tidewater.plans import catalogue, kpi, learning, listening, patterns
+from tidewater.sources.tables import LISTENERS, PLAYS, TRACKS
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -51,3 +52,13 @@ def scale_settings(spark):
 def test_sort_merge_and_skew_paths(scale_settings, data_root, job, sql):
     base = os.path.join(data_root, "odd")
     assert not check(job(scale_settings, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("fact", [listening.enriched_plays, listening.fact_from_clean])
+def test_long_track_texts_are_moved_by_the_last_join_only(spark, capsys, fact):
+    plays = spark.createDataFrame([], PLAYS)
+    fact(plays, spark.createDataFrame([], TRACKS), spark.createDataFrame([], LISTENERS)).explain(True)
+    analyzed = capsys.readouterr().out.split("== Optimized Logical Plan ==")[0]
+    joins = [line for line in analyzed.split("== Analyzed Logical Plan ==")[1].splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 2
+    assert "track_id" in joins[0] and "user_id" in joins[1]

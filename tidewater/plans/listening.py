@@ -117,15 +117,16 @@ def drop_incomplete_listeners(listeners: DataFrame) -> DataFrame:
 def enriched_plays(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
     """Raw plays with track and listener attributes and how much of the track was heard.
 
-    Left joins on ``track_id`` then ``user_id``: a key listed twice multiplies the play and a
-    missing key gives nulls.
+    Left joins on ``user_id`` and ``track_id``: a key listed twice multiplies the play and a
+    missing key gives nulls.  Tracks come last, so that their long texts aren't moved between the
+    joins and equal ones are written next to each other.
     """
     track_cols = tracks.select("track_id", "track_name", "artists", "track_genre", "popularity",
                                "duration_ms")
     user_cols = listeners.select("user_id", "user_name", "user_age", "user_country")
     fact = (plays.select("user_id", "track_id", "listen_time", "listened_ms")
-            .join(track_cols, "track_id", "left")
-            .join(user_cols, "user_id", "left"))
+            .join(user_cols, "user_id", "left")
+            .join(track_cols, "track_id", "left"))
     pct = listen_percentage("listened_ms", "duration_ms")
     return fact.select(
         "user_id", "track_id", "listen_time", "listened_ms", "track_name", "artists",
@@ -136,13 +137,13 @@ def enriched_plays(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) ->
 
 
 def fact_from_clean(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """The play fact from already cleaned tracks and listeners (left joins on both keys)."""
+    """The play fact from already cleaned tracks and listeners, joined as in ``enriched_plays``."""
     songs = songs.select("track_id", "track_name", "artists", "track_genre", "popularity",
                          "duration_ms")
     users = users.select("user_id", "user_name", "user_age", "user_country")
     fact = (plays.select("user_id", "track_id", "listen_time", "listened_ms")
-            .join(songs, "track_id", "left")
-            .join(users, "user_id", "left"))
+            .join(users, "user_id", "left")
+            .join(songs, "track_id", "left"))
     pct = listen_percentage("listened_ms", "duration_ms")
     return fact.select(
         "user_id", "track_id", "listen_time", "listened_ms", "track_name", "artists",
