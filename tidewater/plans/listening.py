@@ -28,6 +28,7 @@ from tidewater.functions.columns import (
     ratio,
 )
 from tidewater.operators.ordering import top_k
+from tidewater.session import with_small_tasks
 from tidewater.sources.tables import read_table
 
 # Numeric catalogue columns that are median-filled, and the text columns filled with 'unknown'.
@@ -536,13 +537,14 @@ def listening_analytics_job(spark: SparkSession, base: str) -> DataFrame:
     from tidewater.session import work_dir
 
     plays, tracks, listeners = _inputs(spark, base)
-    return run_listening_pipeline(spark, plays, tracks, listeners,
+    return run_listening_pipeline(plays.sparkSession, plays, tracks, listeners,
                                   work_dir(spark, "listening_analytics"))
 
 
 # ---------------------------------------------------------------- jobs on a table folder
 
 def _inputs(spark: SparkSession, base: str):
+    spark = with_small_tasks(spark, partitions=1000)
     return (read_table(spark, base, "plays"), read_table(spark, base, "tracks"),
             read_table(spark, base, "listeners"))
 
