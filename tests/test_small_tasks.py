@@ -5,7 +5,7 @@ import datetime
 import pyarrow as pa
 import pytest
 
-from tidewater.plans import listening, recommendations
+from tidewater.plans import accounts, listening, recommendations
 from tidewater.session import with_small_tasks
 from tidewater.sources.tables import LISTENERS, PLAYS, RAW_PAGES, TRACKS
 
@@ -29,7 +29,8 @@ def base(spark, scratch):
 
 @pytest.mark.parametrize("job", [
     listening.user_stats_job, listening.track_stats_job, listening.listening_analytics_job,
-    recommendations.recommend_tracks_job])
+    recommendations.recommend_tracks_job,
+    accounts.shared_accounts_job])
 def test_jobs_over_large_tables_have_small_tasks(spark, base, job):
     before = spark.conf.get(READ)
     result = job(spark, base)

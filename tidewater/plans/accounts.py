@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import with_small_tasks
 from tidewater.sources.tables import read_table
 
 SECOND = 1_000_000
@@ -60,7 +61,7 @@ def shared_accounts(plays: DataFrame) -> DataFrame:
 
 
 def shared_accounts_job(spark: SparkSession, base: str) -> DataFrame:
-    return shared_accounts(read_table(spark, base, "plays"))
+    return shared_accounts(read_table(with_small_tasks(spark, partitions=1000), base, "plays"))
 
 
 SHARED_ACCOUNTS_SQL = """
