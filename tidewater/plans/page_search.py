@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.html import parse_words
 from tidewater.plans.web import latest_fetch, scoped_links
-from tidewater.session import spread, work_dir
+from tidewater.session import spread, with_small_tasks, work_dir
 from tidewater.sources.tables import read_table
 
 #: The share of a page's importance that its links pass on.
@@ -85,8 +85,8 @@ def page_search_index(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def page_rank_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_rank(read_table(spark, base, "raw_pages"), work_dir(spark, "page-rank"))
+    return page_rank(read_table(with_small_tasks(spark), base, "raw_pages"), work_dir(spark, "page-rank"))
 
 
 def page_search_index_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_search_index(read_table(spark, base, "raw_pages"), work_dir(spark, "page-index"))
+    return page_search_index(read_table(with_small_tasks(spark), base, "raw_pages"), work_dir(spark, "page-index"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.html import parse_pages
 from tidewater.operators.ordering import ordered_position
-from tidewater.session import spread, work_dir
+from tidewater.session import spread, with_small_tasks, work_dir
 from tidewater.sources import store
 from tidewater.sources.files import read_html_corpus
 from tidewater.sources.tables import read_table
@@ -261,7 +261,7 @@ def load_stored_pages(spark: SparkSession, folder: str, fetches: DataFrame, root
 # ---------------------------------------------------------------- jobs on a table folder
 
 def _pages(spark, base):
-    return read_table(spark, base, "raw_pages")
+    return read_table(with_small_tasks(spark), base, "raw_pages")
 
 
 def extract_page_links_job(spark: SparkSession, base: str) -> DataFrame:
