@@ -5,7 +5,7 @@ import datetime
 import pyarrow as pa
 import pytest
 
-from tidewater.plans import accounts, listening, page_search, recommendations, web
+from tidewater.plans import accounts, crawl, listening, page_search, recommendations, web
 from tidewater.session import with_small_tasks
 from tidewater.sources.tables import LISTENERS, PLAYS, RAW_PAGES, TRACKS
 
@@ -30,7 +30,7 @@ def base(spark, scratch):
 @pytest.mark.parametrize("job", [
     listening.user_stats_job, listening.track_stats_job, listening.listening_analytics_job,
     recommendations.recommend_tracks_job, accounts.shared_accounts_job, page_search.page_rank_job,
-    web.page_metadata_job])
+    crawl.crawl_reachable_job, web.page_metadata_job])
 def test_jobs_over_large_tables_have_small_tasks(spark, base, job):
     before = spark.conf.get(READ)
     result = job(spark, base)

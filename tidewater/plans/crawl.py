@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.web import PORTAL_PREFIX, archive_pages, scoped_links
-from tidewater.session import work_dir
+from tidewater.session import with_small_tasks, work_dir
 from tidewater.sources.paths import parquet_exists, parquet_if_present, write_once
 from tidewater.sources.tables import read_table
 
@@ -109,5 +109,6 @@ def _write_round(spark: SparkSession, pages: DataFrame, urls: DataFrame, depth:
 
 
 def crawl_reachable_job(spark: SparkSession, base: str) -> DataFrame:
+    spark = with_small_tasks(spark)
     pages = read_table(spark, base, "raw_pages")
     return crawl_reachable(spark, pages, work_dir(spark, "crawl_reachable"))
