@@ -28,6 +28,7 @@ from tidewater.functions.columns import (
     ratio,
 )
 from tidewater.operators.ordering import top_k
+from tidewater.operators.quantiles import null_safe_join
 from tidewater.session import with_small_tasks
 from tidewater.sources.tables import read_table
 
@@ -180,18 +181,46 @@ def smallest_values(df: DataFrame, key: str, columns: dict[str, str]) -> DataFra
     return combos.groupBy(key).agg(*[F.min(src).alias(out) for out, src in columns.items()])
 
 
-def track_stats(fact: DataFrame, songs: DataFrame | None = None) -> DataFrame:
+def beside_equals(df: DataFrame, key: str, value: str, parts: int) -> DataFrame:
+    """The rows, those with equal key and value in one partition and those of a key in few.
+
+    A new column ``part`` numbers a key's ``parts``, which are cut by value.  Values can be counted per
+    key and part where they are, and a key then has few partial results however many tasks there are.
+    """
+    return df.withColumn("part", F.pmod(F.hash(value), F.lit(parts))).repartition(key, "part")
+
+
+def distinct_per_key(df: DataFrame, key: str, value: str, name: str, parts: int) -> DataFrame:
+    """Number of distinct non-null values per key, as column ``name``."""
+    counts = (beside_equals(df.select(key, value), key, value, parts)
+              .groupBy(key, "part").agg(F.count_distinct(value).alias("n")))
+    return counts.groupBy(key).agg(F.sum("n").alias(name))
+
+
+def track_stats(fact: DataFrame, songs: DataFrame | None = None, plays: DataFrame | None = None
+                ) -> DataFrame:
     """Per-track reach, completion and engagement = mean share x completion x ln(1 + plays).
 
-    Names come from the cleaned ``songs`` if given, which saves reading the fact a second time.
+    Names come from the cleaned ``songs`` and listeners from the ``plays`` behind the fact if given,
+    which saves reading the fact again.
     """
-    measures = fact.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("stream_count"),
-        F.count_distinct("user_id").alias("unique_listeners"),
-        F.avg("listen_percentage").alias("avg_listen_percentage"),
-        _completion_rate().alias("complete_listen_rate"),
-        F.count_distinct("user_country").alias("countries_reached"),
+    heard = fact.select("track_id", "user_country", "listen_percentage", "complete_listen")
+    per_part = beside_equals(heard, "track_id", "user_country", parts=8).groupBy("track_id", "part").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.sum("listen_percentage").alias("percentages"),
+        F.count("listen_percentage").alias("measured"),
+        F.count_if("complete_listen").alias("complete"),
+        F.count_distinct("user_country").alias("countries"),
     )
+    measures = per_part.groupBy("track_id").agg(
+        F.sum("plays").alias("stream_count"),
+        ratio(F.sum("percentages"), F.sum("measured")).alias("avg_listen_percentage"),
+        ratio(F.sum("complete"), F.sum("plays")).alias("complete_listen_rate"),
+        F.sum("countries").alias("countries_reached"),
+    )
+    listeners = distinct_per_key(fact if plays is None else plays, "track_id", "user_id",
+                                 "unique_listeners", parts=32)
+    measures = null_safe_join(measures, listeners, ["track_id"])
     names = smallest_values(fact if songs is None else songs, "track_id", {"track_name": "track_name",
                                                "artists": "artists", "genre": "track_genre"})
     agg = measures.join(names, "track_id", "left")
@@ -214,26 +243,46 @@ def genre_stats(fact: DataFrame) -> DataFrame:
     )
 
 
-def user_stats(fact: DataFrame, users: DataFrame | None = None) -> DataFrame:
+def user_stats(fact: DataFrame, users: DataFrame | None = None, plays: DataFrame | None = None
+               ) -> DataFrame:
     """Per-listener activity, variety, completion and favourite genre (ties alphabetical).
 
-    Names come from the cleaned ``users`` if given, which saves reading the fact once more.
+    Names come from the cleaned ``users`` and tracks from the ``plays`` behind the fact if given,
+    which saves reading the fact again.
     """
     accounts = fact if users is None else users.withColumn("age_group", age_group("user_age"))
-    measures = fact.groupBy("user_id").agg(
+    heard = fact.select("user_id", "track_genre", "user_age", "listen_percentage", "complete_listen")
+    per_genre = beside_equals(heard, "user_id", "track_genre", parts=8).groupBy(
+        "user_id", "part", "track_genre").agg(
         F.min("user_age").alias("age"),
-        F.count(F.lit(1)).alias("stream_count"),
-        F.count_distinct("track_id").alias("unique_tracks"),
-        F.count_distinct("track_genre").alias("unique_genres"),
-        F.avg("listen_percentage").alias("avg_listen_percentage"),
-        _completion_rate().alias("complete_listen_rate"),
+        F.count(F.lit(1)).alias("plays"),
+        F.sum("listen_percentage").alias("percentages"),
+        F.count("listen_percentage").alias("measured"),
+        F.count_if("complete_listen").alias("complete"),
     )
+    most_played = F.when(F.col("user_id").isNotNull() & F.col("track_genre").isNotNull(),
+                         F.struct(-F.col("plays"), "track_genre"))
+    per_part = per_genre.groupBy("user_id", "part").agg(
+        F.min("age").alias("age"),
+        *[F.sum(c).alias(c) for c in ("plays", "percentages", "measured", "complete")],
+        F.count("track_genre").alias("genres"),
+        F.min(most_played).alias("favorite"),
+    )
+    measures = per_part.groupBy("user_id").agg(
+        F.min("age").alias("age"),
+        F.sum("plays").alias("stream_count"),
+        F.sum("genres").alias("unique_genres"),
+        ratio(F.sum("percentages"), F.sum("measured")).alias("avg_listen_percentage"),
+        ratio(F.sum("complete"), F.sum("plays")).alias("complete_listen_rate"),
+        F.min("favorite").getField("track_genre").alias("favorite_genre"),
+    )
+    tracks = distinct_per_key(fact if plays is None else plays, "user_id", "track_id", "unique_tracks",
+                              parts=8)
+    measures = null_safe_join(measures, tracks, ["user_id"])
     names = smallest_values(accounts, "user_id", {"user_name": "user_name",
                                               "age_group": "age_group",
                                               "country": "user_country"})
-    favourite = top_category_per_group(fact, "user_id", "track_genre").select(
-        "user_id", F.col("top_genre").alias("favorite_genre"))
-    return measures.join(names, "user_id", "left").join(favourite, "user_id", "left").select(
+    return measures.join(names, "user_id", "left").select(
         "user_id", "user_name", "age", "age_group", "country", "stream_count",
         "unique_tracks", "unique_genres", "avg_listen_percentage", "complete_listen_rate",
         "favorite_genre", ratio("unique_genres", "stream_count").alias("genre_diversity"))
@@ -511,8 +560,8 @@ def run_listening_pipeline(spark: SparkSession, plays: DataFrame, tracks: DataFr
     users = spark.read.parquet(out("clean_users"))
     fact_from_clean(plays, songs, users).write.parquet(out("fact"))
     fact = spark.read.parquet(out("fact"))
-    summaries = {"track_stats": track_stats(fact), "genre_stats": genre_stats(fact),
-                 "user_stats": user_stats(fact), "country_stats": country_stats(fact)}
+    summaries = {"track_stats": track_stats(fact, songs), "genre_stats": genre_stats(fact),
+                 "user_stats": user_stats(fact, users), "country_stats": country_stats(fact)}
     for name, df in summaries.items():
         df.write.parquet(out(name))
     written = {name: spark.read.parquet(out(name)) for name in summaries}
@@ -580,7 +629,8 @@ def enriched_plays_job(spark, base):
 
 
 def track_stats_job(spark, base):
-    return track_stats(fact_job(spark, base), impute_constant(read_table(spark, base, "tracks"), TEXT_TRACK_COLUMNS))
+    plays, tracks, listeners = _inputs(spark, base)
+    return track_stats(play_fact(plays, tracks, listeners), impute_constant(tracks, TEXT_TRACK_COLUMNS), plays)
 
 
 def genre_stats_job(spark, base):
@@ -588,7 +638,8 @@ def genre_stats_job(spark, base):
 
 
 def user_stats_job(spark, base):
-    return user_stats(fact_job(spark, base), clean_users(read_table(spark, base, "listeners")))
+    plays, tracks, listeners = _inputs(spark, base)
+    return user_stats(play_fact(plays, tracks, listeners), clean_users(listeners), plays)
 
 
 def country_stats_job(spark, base):
