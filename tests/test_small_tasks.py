@@ -53,3 +53,8 @@ def test_own_settings_hold(spark):
         assert with_small_tasks(spark).conf.get(JOINED) == "1m"
     finally:
         spark.conf.unset(JOINED)
+
+
+def test_a_frequent_key_is_split_in_joins(spark):
+    threshold = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    assert with_small_tasks(spark).conf.get(threshold) == "16m"
